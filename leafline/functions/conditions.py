@@ -326,3 +326,12 @@ def check_condition(expr: Expr, schema: set[str]) -> list[str]:
 
     walk(expr)
     return problems
+
+
+def case_on(key: Column, mapping: dict) -> Column:
+    """``CASE key WHEN k1 THEN v1 ...`` from a mapping of values to Columns; null elsewhere."""
+    items = list(mapping.items())
+    expr = F.when(key == F.lit(items[0][0]), items[0][1])
+    for k, v in items[1:]:
+        expr = expr.when(key == F.lit(k), v)
+    return expr
