@@ -97,3 +97,20 @@ def current_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> tuple[d
     result = {model: entry[2] for model, entry in chosen.items()}
     unrun = {model: probs for model, probs in skipped.items() if model not in result}
     return result, unrun
+
+
+def spec_validation(spark, base_dir: str) -> DataFrame:
+    """Whether each job spec can run, and every reason it cannot.
+
+    Specs are checked before any packed data is read: JSON shape, schema, node
+    and leaf forms, condition syntax, fields against the schema and models
+    against the catalog.
+    """
+    from leafline.sources.tables import read_table
+
+    catalog = load_catalog(read_table(spark, base_dir, "model_catalog"))
+    checked = validate_specs(read_table(spark, base_dir, "rule_specs"), catalog)
+    return spark.createDataFrame(
+        [(name, not problems, problems) for name, _, _, problems in checked],
+        "spec_name string, is_valid boolean, problems array<string>",
+    )
