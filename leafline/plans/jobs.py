@@ -229,3 +229,18 @@ def load_current_spec(spark: SparkSession, specs: DataFrame, catalog: DataFrame,
     if model not in chosen:
         raise ValueError(f"model {model!r} has no valid spec: {skipped.get(model)}")
     return chosen[model]
+
+
+def wide_source_labels(spark: SparkSession, base_dir: str, spec_name: str = "age_group_v3") -> DataFrame:
+    """Label users straight from the wide age source table with the age spec's tree.
+
+    The table is a custom source: its key becomes text ``id`` and its columns
+    are used as they are, with no unpacking. Nothing is written.
+    """
+    from leafline.plans.catalog import load_spec
+    from leafline.sources.tables import read_table, wide_source
+
+    store = ModelStore(spark, read_table(spark, base_dir, "model_catalog"), read_table(spark, base_dir, "ensemble_nodes"))
+    spec = load_spec(read_table(spark, base_dir, "rule_specs"), spec_name, store.catalog)
+    rows = wide_source(read_table(spark, base_dir, "age_sources"), "userid", spec.fields)
+    return label_wide_rows(rows, spec, store)
