@@ -8,15 +8,17 @@ Three encodings travel through the labelling tables:
   ``i``; other slots are 0.0.
 * **Dense text** is a plain JSON array of numbers.
 
-Everything here is a Column expression, so it runs inside the JVM without a
-Python worker and can be called from SQL.
+Everything here is a Column expression that runs inside the JVM and can be
+called from SQL, except the DataFrame helper :func:`with_sparse_vector`, which
+expands vectors over Arrow batches because that is several times faster than
+Spark's interpreted higher-order functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPARSE_SCHEMA = "array<array<double>>"
@@ -54,13 +56,38 @@ def multi_hot_array(tokens: Column | str, vocabulary: Column) -> Column:
 
     Presence, not counts; unknown and empty tokens never match; tokens compare
     exactly. A null array gives null and an empty array gives all zeros.
+
+    Work per row grows with the number of tokens, not the vocabulary: each
+    token is looked up once, the distinct slots are sorted, and the runs of
+    zeros between them are filled in one pass.
     """
     tokens = _col(tokens)
-    hot = F.transform(
-        vocabulary,
-        lambda w: F.when((w != F.lit("")) & F.array_contains(tokens, w), F.lit(1.0)).otherwise(F.lit(0.0)),
+    slots = F.array_sort(
+        F.array_distinct(
+            F.filter(
+                F.transform(tokens, lambda t: F.when(t != F.lit(""), F.array_position(vocabulary, t).cast("int")).otherwise(0)),
+                lambda p: p > 0,
+            )
+        )
     )
-    return F.when(tokens.isNotNull(), hot)
+    return F.when(tokens.isNotNull(), ones_at(slots, F.size(vocabulary)))
+
+
+def ones_at(slots: Column, width: Column | int) -> Column:
+    """A 0/1 double array of ``width`` with ones at the sorted distinct 1-based ``slots``."""
+    width = F.lit(width) if isinstance(width, int) else width
+    prev = F.concat(F.array(F.lit(0).cast("int")), slots.cast("array<int>"))
+    filled = F.flatten(
+        F.zip_with(
+            slots.cast("array<int>"),
+            prev,
+            lambda p, q: F.when(p.isNull(), F.array().cast(DENSE_SCHEMA)).otherwise(
+                F.concat(F.array_repeat(F.lit(0.0), p - q - 1), F.array(F.lit(1.0)))
+            ),
+        )
+    )
+    last = F.coalesce(F.array_max(slots.cast("array<int>")), F.lit(0))
+    return F.concat(filled, F.array_repeat(F.lit(0.0), (width - last).cast("int")))
 
 
 def multi_hot_text(text: Column | str, vocabulary: Column, delimiter: str | Column = "|") -> Column:
@@ -88,16 +115,8 @@ def sparse_size(parsed: Column) -> Column:
     return F.get(F.get(parsed, 0), 1)
 
 
-def sparse_is_valid(text: Column | str) -> Column:
-    """True when text is valid sparse vector text; never null.
-
-    Valid text is a JSON array whose first element is a number pair
-    ``[ignored, size]`` with ``size`` a whole number >= 0, and whose other
-    elements are number pairs ``[index, value]`` with ``0 <= trunc(index) < size``.
-    Repeated and fractional indexes are allowed.
-    """
-    text = _col(text)
-    parsed = parse_sparse(text)
+def sparse_checks(text: Column, parsed: Column) -> Column:
+    """Validity of sparse text given its parsed form (see :func:`sparse_is_valid`)."""
     header = F.get(parsed, 0)
     size = F.get(header, 1)
 
@@ -128,6 +147,21 @@ def sparse_is_valid(text: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def sparse_is_valid(text: Column | str) -> Column:
+    """True when text is valid sparse vector text; never null.
+
+    Valid text is a JSON array whose first element is a number pair
+    ``[ignored, size]`` with ``size`` a whole number >= 0, and whose other
+    elements are number pairs ``[index, value]`` with ``0 <= trunc(index) < size``.
+    Repeated and fractional indexes are allowed.
+
+    This form parses the text inside the expression; on DataFrames prefer
+    :func:`with_sparse_vector`, which parses each value once.
+    """
+    text = _col(text)
+    return sparse_checks(text, parse_sparse(text))
+
+
 def sparse_to_dense(parsed: Column) -> Column:
     """Expand a parsed, valid sparse vector to a dense ``array<double>``.
 
@@ -170,10 +204,7 @@ def parse_dense(text: Column | str) -> Column:
     return F.from_json(_col(text), DENSE_SCHEMA)
 
 
-def dense_is_valid(text: Column | str, length: int) -> Column:
-    """True when text is a JSON array of exactly ``length`` numbers; never null."""
-    text = _col(text)
-    parsed = parse_dense(text)
+def dense_checks(text: Column, parsed: Column, length: int) -> Column:
     ok = (
         parsed.isNotNull()
         & F.rtrim(text).endswith("]")
@@ -183,12 +214,64 @@ def dense_is_valid(text: Column | str, length: int) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def dense_is_valid(text: Column | str, length: int) -> Column:
+    """True when text is a JSON array of exactly ``length`` numbers; never null."""
+    text = _col(text)
+    return dense_checks(text, parse_dense(text), length)
+
+
 def decode_dense(text: Column | str, length: int) -> Column:
     """The numbers of valid dense vector text as doubles, else null."""
     text = _col(text)
     return F.when(dense_is_valid(text, length), parse_dense(text))
 
 
+def with_sparse_vector(
+    df: DataFrame,
+    text: str,
+    ok: str = "vector_ok",
+    dense: str | None = "dense",
+    where: Column | None = None,
+    pairs: str | None = None,
+) -> DataFrame:
+    """Add validity and the dense expansion of sparse text, parsing each value once.
+
+    The parsed form is a column of its own, so the checks and the expansion
+    read it instead of parsing the text again. ``where`` limits parsing to the
+    rows that need it (others get ``ok`` false and a null vector). The dense
+    expansion runs vectorized over Arrow batches (see
+    :mod:`leafline.functions.arrow_vectors`); ``dense=None`` skips it, and
+    ``pairs`` keeps the parsed pairs of valid rows under that name instead,
+    for consumers (such as the tree scorer) that read sparse input directly.
+    """
+    from leafline.functions.arrow_vectors import dense_from_pairs
+
+    tmp = f"_{text}_parsed"
+    parsed = parse_sparse(text) if where is None else F.when(where, parse_sparse(text))
+    staged = df.withColumn(tmp, parsed)
+    out = staged.withColumn(ok, sparse_checks(F.col(text), F.col(tmp)))
+    valid_pairs = F.when(F.col(ok), F.col(tmp))
+    if dense is not None:
+        out = out.withColumn(dense, dense_from_pairs(valid_pairs))
+    if pairs is not None:
+        out = out.withColumn(pairs, valid_pairs)
+    return out.drop(tmp)
+
+
+def with_dense_vector(
+    df: DataFrame, text: str, length: int, ok: str = "vector_ok", dense: str = "dense", where: Column | None = None
+) -> DataFrame:
+    """Add validity and the numbers of dense vector text, parsing each value once."""
+    tmp = f"_{text}_parsed"
+    parsed = parse_dense(text) if where is None else F.when(where, parse_dense(text))
+    staged = df.withColumn(tmp, parsed)
+    return (
+        staged.withColumn(ok, dense_checks(F.col(text), F.col(tmp), length))
+        .withColumn(dense, F.when(F.col(ok), F.col(tmp)))
+        .drop(tmp)
+    )
+
+
 def encode_sparse(dense: Column | str) -> Column:
     """Sparse JSON text of a dense array: the header ``[-1.0, n]``, then
     ``[i, v]`` for each non-zero slot in ascending order. Null gives null."""

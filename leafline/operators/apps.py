@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from leafline.functions.crypto import decrypt_deterministic, encrypt_deterministic
 from leafline.functions.vectors import (
-    decode_sparse,
     encode_sparse,
     literal_split,
     multi_hot_array,
     multi_hot_text,
     vocabulary_slots,
+    with_sparse_vector,
 )
+from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import collect_bounded
 from leafline.sources.tables import read_table
 
@@ -85,8 +86,8 @@ def unknown_app_tokens(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
 
 def decode_app_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sparse app-vector text expanded to dense arrays; unreadable text left out."""
-    src = sources(spark, base_dir).where(F.col("vector").isNotNull())
-    return src.select("userid", "updated_at", decode_sparse("vector").alias("dense")).where(F.col("dense").isNotNull())
+    src = sources(spark, base_dir).where(F.col("vector").isNotNull()).select("userid", "updated_at", "vector")
+    return keep_rows(with_sparse_vector(src, "vector"), F.col("vector_ok"), ["userid", "updated_at", "dense"])
 
 
 def encode_sparse_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -181,17 +181,46 @@ def _score_batch(ens: Ensemble, vectors: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(list_offsets, values, mask=mask)
 
 
-def probabilities(spark: SparkSession, ens: Ensemble, vector: Column | str) -> Column:
-    """``array<double>`` class probabilities of dense vectors; null stays null.
+def _score_sparse_batch(ens: Ensemble, parsed: pa.Array) -> pa.Array:
+    from leafline.functions.arrow_vectors import sparse_entries
 
-    Null rows cost almost nothing, so the Column can be fed
-    ``when(routed_here, vector)`` to score only one leaf's rows in a shared scan.
+    valid, sizes, rows, slots, values = sparse_entries(parsed)
+    n = len(valid)
+    idx = np.flatnonzero(valid)
+    width = int(ens.feature.max()) + 1 if ens.feature.size else 1
+    x = np.zeros((len(idx), max(width, 1)), dtype=np.float32)
+    where = np.full(n, -1, dtype=np.int64)
+    where[idx] = np.arange(len(idx))
+    keep = slots < width
+    x[where[rows[keep]], slots[keep]] = values[keep].astype(np.float32)
+    probs = softmax(margins_numpy(ens, x, sizes[idx])) if len(idx) else np.zeros((0, ens.num_class))
+    out = np.zeros((n, ens.num_class))
+    out[idx] = probs
+    offsets = pa.array(np.arange(n + 1, dtype=np.int32) * ens.num_class)
+    return pa.ListArray.from_arrays(offsets, pa.array(out.ravel(), type=pa.float64()), mask=pa.array(~valid))
+
+
+def probabilities(spark: SparkSession, ens: Ensemble, vector: Column | str, sparse: bool = False) -> Column:
+    """``array<double>`` class probabilities; null stays null.
+
+    ``vector`` is a dense ``array<double>``, or with ``sparse`` the parsed pairs
+    of sparse vector text (``array<array<double>>``, header first), which the
+    scorer expands itself. Null rows cost almost nothing, so the Column can be
+    fed ``when(routed_here, vector)`` to score one leaf's rows in a shared scan.
     """
     shared = spark.sparkContext.broadcast(ens)
 
-    @F.arrow_udf("array<double>")
-    def score(vectors: pa.Array) -> pa.Array:
-        return _score_batch(shared.value, vectors)
+    if sparse:
+
+        @F.arrow_udf("array<double>")
+        def score(vectors: pa.Array) -> pa.Array:
+            return _score_sparse_batch(shared.value, vectors)
+
+    else:
+
+        @F.arrow_udf("array<double>")
+        def score(vectors: pa.Array) -> pa.Array:
+            return _score_batch(shared.value, vectors)
 
     return score(F.col(vector) if isinstance(vector, str) else vector)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.conditions import case_on, condition
 from leafline.functions.packing import empty_to_null, holds_delimiter, is_decimal, pack, split_packed, unpack
-from leafline.functions.vectors import decode_dense, decode_sparse, sparse_is_valid, dense_is_valid
+from leafline.functions.vectors import with_dense_vector, with_sparse_vector
 from leafline.operators.quality import PackLayout, layout_of, quarantine_rows
 from leafline.operators.routing import field_types
 from leafline.plans.catalog import current_specs, load_catalog, load_spec
@@ -187,8 +187,8 @@ def decode_pack_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age pack vectors checked and expanded to dense arrays (null when unreadable)."""
     age_spec = load_spec(read_table(spark, base_dir, "rule_specs"), "age_group_v3")
     rows = unpack(packs_of_model(packs(spark, base_dir), "age_group"), age_spec.fields, keep=("id", "dt"))
-    rows = rows.where(F.col("vector").isNotNull())
-    return rows.select("id", "dt", sparse_is_valid("vector").alias("vector_ok"), decode_sparse("vector").alias("dense"))
+    rows = rows.where(F.col("vector").isNotNull()).select("id", "dt", "vector")
+    return with_sparse_vector(rows, "vector").select("id", "dt", "vector_ok", "dense")
 
 
 def decode_spend_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,10 +196,8 @@ def decode_spend_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     layout = current_layouts(spark, base_dir)["income_level"]
     field, length = layout.dense_vectors[0]
     rows = unpack(packs_of_model(packs(spark, base_dir), "income_level"), layout.fields, keep=("id", "dt"))
-    rows = rows.where(F.col(field).isNotNull())
-    return rows.select(
-        "id", "dt", dense_is_valid(field, length).alias("vector_ok"), decode_dense(field, length).alias("dense")
-    )
+    rows = rows.where(F.col(field).isNotNull()).select("id", "dt", field)
+    return with_dense_vector(rows, field, length).select("id", "dt", "vector_ok", "dense")
 
 
 def spend_category_index(spark: SparkSession, base_dir: str, max_categories: int = 10) -> DataFrame:

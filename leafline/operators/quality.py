@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.packing import empty_to_null, is_decimal, split_packed
-from leafline.functions.vectors import dense_is_valid, sparse_is_valid
+from leafline.functions.vectors import dense_checks, parse_dense, parse_sparse, sparse_checks
+from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import CatalogEntry
 from leafline.plans.spec import ModelLeaf, Spec, leaves
 
@@ -58,52 +59,63 @@ def layout_of(spec: Spec, catalog: dict[str, CatalogEntry]) -> PackLayout:
     return PackLayout(spec.model, spec.fields, tuple(sparse), tuple(dense), tuple(numeric))
 
 
-def vector_problem(layout: PackLayout, part) -> Column:
-    """True when a vector field is non-empty and unreadable by its model."""
-    bad = F.lit(False)
-    for f in layout.sparse_vectors:
-        v = part(f)
-        bad = bad | (v.isNotNull() & ~sparse_is_valid(v))
-    for f, n in layout.dense_vectors:
-        v = part(f)
-        bad = bad | (v.isNotNull() & ~dense_is_valid(v, n))
-    return bad
-
-
-def number_problem(layout: PackLayout, part) -> Column:
-    bad = F.lit(False)
-    for f in layout.numeric:
-        v = part(f)
-        bad = bad | (v.isNotNull() & ~is_decimal(v))
-    return bad
-
-
-def _part_getter(layout: PackLayout, parts: Column):
-    index = {f: i for i, f in enumerate(layout.fields)}
-    return lambda f: empty_to_null(F.get(parts, index[f]))
-
-
-def quarantine_reason(layout: PackLayout, packed: Column | str = "features_str") -> Column:
-    """The first failing check of a packed row, or null for a good row."""
-    packed = F.col(packed) if isinstance(packed, str) else packed
-    parts = split_packed(packed)
-    part = _part_getter(layout, parts)
-    return (
-        F.when(packed.isNull(), F.lit("null_features"))
-        .when(F.size(parts) != len(layout.fields), F.lit("field_count"))
-        .when(vector_problem(layout, part), F.lit("bad_vector"))
-        .when(number_problem(layout, part), F.lit("bad_number"))
-    )
+def _part(parts: Column, layout: PackLayout, field: str) -> Column:
+    return empty_to_null(F.get(parts, layout.fields.index(field)))
 
 
 def quarantine_rows(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
-    """Every bad packed row of the given models, with its reason, in one scan."""
-    reason = None
-    for model, layout in layouts.items():
-        r = quarantine_reason(layout)
-        reason = F.when(F.col("model") == model, r) if reason is None else reason.when(F.col("model") == model, r)
-    return (
-        packs.where(F.col("model").isin(list(layouts)))
-        .select("id", "dt", "model", "features_str", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    """Every bad packed row of the given models with its first failing check.
+
+    One scan. The packed text is split once and each vector part is parsed
+    once into a column of its own; the checks then read those columns.
+    """
+    parts = split_packed("features_str")
+    staged = packs.where(F.col("model").isin(list(layouts))).select(
+        "id", "dt", "model", "features_str", parts.alias("_parts")
+    )
+    model = F.col("model")
+    vector_texts, parsed = [], []
+    for m, lay in layouts.items():
+        fits = (model == m) & (F.size("_parts") == len(lay.fields))
+        for f in lay.sparse_vectors:
+            name = f"_s_{m}_{f}"
+            vector_texts.append(F.when(fits, _part(F.col("_parts"), lay, f)).alias(name))
+            parsed.append((m, name, "sparse", None))
+        for f, n in lay.dense_vectors:
+            name = f"_d_{m}_{f}"
+            vector_texts.append(F.when(fits, _part(F.col("_parts"), lay, f)).alias(name))
+            parsed.append((m, name, "dense", n))
+    staged = staged.select("*", *vector_texts)
+    staged = staged.select(
+        "*",
+        *[
+            (parse_sparse(F.col(name)) if kind == "sparse" else parse_dense(F.col(name))).alias(name + "_json")
+            for _, name, kind, _ in parsed
+        ],
     )
+
+    def reason_for(m: str, lay: PackLayout) -> Column:
+        bad_vector = F.lit(False)
+        for pm, name, kind, n in parsed:
+            if pm != m:
+                continue
+            text, js = F.col(name), F.col(name + "_json")
+            ok = sparse_checks(text, js) if kind == "sparse" else dense_checks(text, js, n)
+            bad_vector = bad_vector | (text.isNotNull() & ~ok)
+        bad_number = F.lit(False)
+        for f in lay.numeric:
+            v = _part(F.col("_parts"), lay, f)
+            bad_number = bad_number | (v.isNotNull() & ~is_decimal(v))
+        return (
+            F.when(F.col("features_str").isNull(), F.lit("null_features"))
+            .when(F.size("_parts") != len(lay.fields), F.lit("field_count"))
+            .when(bad_vector, F.lit("bad_vector"))
+            .when(bad_number, F.lit("bad_number"))
+        )
+
+    items = list(layouts.items())
+    reason = F.when(model == items[0][0], reason_for(*items[0]))
+    for m, lay in items[1:]:
+        reason = reason.when(model == m, reason_for(m, lay))
+    checked = staged.select("id", "dt", "model", "features_str", reason.alias("reason"))
+    return keep_rows(checked, F.col("reason").isNotNull(), ["id", "dt", "model", "features_str", "reason"])

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions.vectors import decode_sparse
+from leafline.functions.vectors import with_sparse_vector
 from leafline.operators.ensemble import label_of, probabilities, top_class
 from leafline.operators.packs import risk_unpacked
+from leafline.operators.rows import keep_rows
 from leafline.operators.pmml import probability_of
 from leafline.plans.labeling import ModelStore
 from leafline.sources.tables import read_table
@@ -29,15 +30,16 @@ def model_store(spark: SparkSession, base_dir: str) -> ModelStore:
 
 
 def app_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """age_sources rows whose app vector decodes, with the dense vector."""
+    """age_sources rows whose app vector decodes, with its parsed pairs."""
     src = read_table(spark, base_dir, "age_sources")
-    return src.select("*", decode_sparse("vector").alias("dense")).where(F.col("dense").isNotNull())
+    decoded = with_sparse_vector(src, "vector", ok="_vector_ok", dense=None, pairs="_pairs")
+    return keep_rows(decoded, F.col("_vector_ok"), [*src.columns, "_pairs"])
 
 
 def app_probabilities(spark: SparkSession, base_dir: str, model: str = APP_MODEL) -> tuple[DataFrame, object]:
     store = model_store(spark, base_dir)
     ens = store.ensemble(model)
-    scored = app_vectors(spark, base_dir).withColumn("_probs", probabilities(spark, ens, F.col("dense")))
+    scored = app_vectors(spark, base_dir).withColumn("_probs", probabilities(spark, ens, F.col("_pairs"), sparse=True))
     return scored, ens
 
 

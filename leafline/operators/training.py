@@ -21,7 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions.vectors import decode_sparse
+from leafline.functions.vectors import with_sparse_vector
+from leafline.operators.rows import keep_rows
 from leafline.sources.tables import read_table
 
 AGE_LABELS = tuple(str(i) for i in range(9))
@@ -41,11 +42,9 @@ def fixed_width(dense: Column, width: int) -> Column:
 def training_examples(spark: SparkSession, base_dir: str, width: int = APP_SLOTS) -> DataFrame:
     """Users with a decodable app vector and a clean trusted age group (``0``..``8``)."""
     src = read_table(spark, base_dir, "age_sources")
-    dense = decode_sparse("vector")
-    rows = src.where(F.col("jr_age").isin(*AGE_LABELS)).select(
-        "userid", F.col("jr_age").alias("label"), dense.alias("_dense")
-    )
-    return rows.where(F.col("_dense").isNotNull()).select(
+    rows = src.where(F.col("jr_age").isin(*AGE_LABELS)).select("userid", F.col("jr_age").alias("label"), "vector")
+    rows = keep_rows(with_sparse_vector(rows, "vector", ok="_ok", dense="_dense"), F.col("_ok"), ["userid", "label", "_dense"])
+    return rows.select(
         "userid", "label", array_to_vector(fixed_width(F.col("_dense"), width)).alias("features")
     )
 
@@ -104,11 +103,9 @@ def age_fallback_labels(spark: SparkSession, base_dir: str, dt: str = "20260307"
     rows = unpacked_model_rows(packs, spec, keep=("id",))
     routed = assign_leaves(rows, spec.rules, keep=["id", "vector"], leaf_col="_leaf")
     model_leaves = [k for k, lf in enumerate(leaves(spec.rules), start=1) if isinstance(lf, ModelLeaf)]
-    dense = decode_sparse("vector")
+    routed = routed.where(F.col("_leaf").isin(model_leaves)).select("id", "vector")
     todo = (
-        routed.where(F.col("_leaf").isin(model_leaves))
-        .select("id", dense.alias("_dense"))
-        .where(F.col("_dense").isNotNull())
+        keep_rows(with_sparse_vector(routed, "vector", ok="_ok", dense="_dense"), F.col("_ok"), ["id", "_dense"])
         .select("id", array_to_vector(fixed_width(F.col("_dense"), APP_SLOTS)).alias("features"))
     )
     scored = model.transform(todo)

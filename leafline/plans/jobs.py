@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leafline import LABEL_COLUMNS
 from leafline.operators.packs import is_late
+from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import current_specs, load_catalog
 from leafline.plans.labeling import (
     ModelStore,
@@ -62,7 +63,7 @@ def day_records(
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:
-    return labelled.where(F.col("reason").isNotNull()).select("id", "features_str", "reason")
+    return keep_rows(labelled, F.col("reason").isNotNull(), ["id", "features_str", "reason"])
 
 
 def run_label_job(

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from leafline import LABEL_COLUMNS
 from leafline.functions.packing import empty_to_null, is_decimal, split_packed
-from leafline.functions.vectors import decode_dense, decode_sparse, dense_is_valid, sparse_is_valid
+from leafline.functions.vectors import with_dense_vector, with_sparse_vector
 from leafline.operators.ensemble import Ensemble, label_of, load_ensemble, probabilities, top_class
 from leafline.operators.pmml import PmmlRegression, class_probabilities, read_pmml
 from leafline.operators.routing import field_types, leaf_number
+from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import CatalogEntry, load_catalog
 from leafline.plans.spec import CustomLeaf, FieldLeaf, ModelLeaf, Spec, leaves
 
@@ -51,16 +52,22 @@ class ModelStore:
         return self._loaded[name]
 
 
-def vector_input(entry: CatalogEntry, text: Column) -> tuple[Column, Column]:
-    """(valid, dense vector) for vector text in the catalog entry's format."""
+def with_vector_input(df: DataFrame, entry: CatalogEntry, text: str, ok: str, vec: str, where: Column) -> DataFrame:
+    """Add validity and the model input of ``text`` in the entry's format, for ``where`` rows only.
+
+    Sparse text stays as parsed pairs (the scorer expands them); dense text
+    becomes an array of doubles.
+    """
     if entry.sparse:
-        return sparse_is_valid(text), decode_sparse(text)
-    return dense_is_valid(text, entry.num_features), decode_dense(text, entry.num_features)
+        return with_sparse_vector(df, text, ok=ok, dense=None, where=where, pairs=vec)
+    return with_dense_vector(df, text, entry.num_features, ok=ok, dense=vec, where=where)
 
 
-def ensemble_records(spark: SparkSession, ens: Ensemble, dense: Column) -> tuple[Column, Column]:
+def ensemble_records(
+    spark: SparkSession, ens: Ensemble, vector: Column, sparse: bool = False
+) -> tuple[Column, Column]:
     """featureValue (class label text) and confidenceScore (its probability)."""
-    probs = probabilities(spark, ens, dense)
+    probs = probabilities(spark, ens, vector, sparse=sparse)
     index, best = top_class(probs)
     return label_of(ens, index), best
 
@@ -78,16 +85,19 @@ def label_rows(rows: DataFrame, spec: Spec, store: ModelStore | None, keep: tupl
     leaf = F.col("_leaf")
     value, conf, source, reason = {}, {}, {}, {}
     for k, lf in enumerate(leaves(spec.rules), start=1):
-        here = leaf == k
+        if isinstance(lf, ModelLeaf) and lf.kind == "xgboost":
+            ok, dense = f"_ok_{k}", f"_dense_{k}"
+            staged = with_vector_input(staged, store.catalog[lf.model], lf.vector, ok, dense, leaf == k)
+    for k, lf in enumerate(leaves(spec.rules), start=1):
         if isinstance(lf, FieldLeaf):
             value[k] = F.col(lf.field).cast("string")
             conf[k] = F.lit(float(lf.confidence))
             source[k] = F.lit(lf.field)
         elif isinstance(lf, ModelLeaf) and lf.kind == "xgboost":
-            entry = store.catalog[lf.model]
             ens = store.ensemble(lf.model)
-            valid, dense = vector_input(entry, F.col(lf.vector))
-            label, best = ensemble_records(spark, ens, F.when(here & valid, dense))
+            valid = F.col(f"_ok_{k}")
+            sparse = bool(store.catalog[lf.model].sparse)
+            label, best = ensemble_records(spark, ens, F.col(f"_dense_{k}"), sparse=sparse)
             value[k], conf[k], source[k] = label, best, F.lit(lf.vector)
             reason[k] = F.when(~valid, F.lit("bad_vector"))
         elif isinstance(lf, ModelLeaf) and lf.kind == "pmml":
@@ -150,9 +160,8 @@ def custom_leaf_records(rows: DataFrame, spec: Spec) -> list[DataFrame]:
 
 
 def records_of(labelled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return labelled.where("_emit").select(*keep, *LABEL_COLUMNS) if keep else labelled.where("_emit").select(
-        *LABEL_COLUMNS
-    )
+    """The label records of a labelled projection (rows with ``_emit``)."""
+    return keep_rows(labelled, F.col("_emit"), [*keep, *LABEL_COLUMNS])
 
 
 def unpack_for_labelling(packs: DataFrame, spec: Spec, keep: tuple[str, ...] = ("id",)) -> DataFrame:

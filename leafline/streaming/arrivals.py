@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline import LABEL_COLUMNS
+from leafline.operators.rows import keep_rows
 from leafline.plans.labeling import ModelStore, label_packs
 from leafline.plans.spec import Spec
 
@@ -64,10 +65,10 @@ def start_labelling(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    records = labelled.where("_emit").select(*LABEL_COLUMNS, "dt")
+    records = keep_rows(labelled, F.col("_emit"), [*LABEL_COLUMNS, "dt"])
     queries.append(start(records, sink_dir, "labels"))
     if quarantine_dir is not None:
-        bad = labelled.where(F.col("reason").isNotNull()).select("id", "features_str", "reason", "dt")
+        bad = keep_rows(labelled, F.col("reason").isNotNull(), ["id", "features_str", "reason", "dt"])
         queries.append(start(bad, quarantine_dir, "quarantine"))
     return queries
 
