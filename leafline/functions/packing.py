@@ -49,15 +49,24 @@ def unpack(
 
     Rows whose packed text is null or has another number of parts are left out
     when ``drop_bad`` (they belong in the quarantine); otherwise they are kept
-    with null fields and ``_parts_ok`` false.
+    with null fields and ``_parts_ok`` false. The text is split once per row.
+
+    Filter on ``dt``, ``model`` and other packed-table columns before
+    unpacking, so that the filters reach the Parquet scan: rows are emitted
+    through a generator (see :func:`leafline.operators.rows.keep_rows`), which
+    later filters do not cross.
     """
-    parts = split_packed(packed)
+    from leafline.operators.rows import keep_rows
+
+    staged = df.select(*[F.col(c) for c in keep], split_packed(packed).alias("_parts"))
+    parts = F.col("_parts")
     ok = F.coalesce(F.size(parts) == len(fields), F.lit(False))
     cols = [F.col(c) for c in keep]
-    cols += [empty_to_null(F.get(parts, i)).alias(name) for i, name in enumerate(fields)]
+    cols += [F.when(ok, empty_to_null(F.get(parts, i))).alias(name) for i, name in enumerate(fields)]
+    wide = staged.select(*cols, ok.alias("_parts_ok"))
     if drop_bad:
-        return df.where(ok).select(*cols)
-    return df.select(*cols, ok.alias("_parts_ok"))
+        return keep_rows(wide, F.col("_parts_ok"), [*keep, *fields])
+    return wide
 
 
 def pack(columns: Sequence[Column | str]) -> Column:

@@ -14,6 +14,7 @@ from leafline.functions.conditions import case_on, condition
 from leafline.functions.packing import empty_to_null, holds_delimiter, is_decimal, pack, split_packed, unpack
 from leafline.functions.vectors import with_dense_vector, with_sparse_vector
 from leafline.operators.quality import PackLayout, layout_of, quarantine_rows
+from leafline.operators.rows import keep_rows
 from leafline.operators.routing import field_types
 from leafline.plans.catalog import current_specs, load_catalog, load_spec
 from leafline.sources.tables import packs_of_model, read_table, scan_partition
@@ -225,7 +226,8 @@ def risk_unpacked(spark: SparkSession, base_dir: str) -> DataFrame:
     ok = F.lit(True)
     for f in spec.fields:
         ok = ok & (F.col(f).isNull() | is_decimal(F.col(f)))
-    return rows.where(ok).select("id", "dt", *[F.col(f).cast("double").alias(f) for f in spec.fields])
+    typed = rows.select("id", "dt", *[F.col(f).try_cast("double").alias(f) for f in spec.fields], ok.alias("_ok"))
+    return keep_rows(typed, F.col("_ok"), ["id", "dt", *spec.fields])
 
 
 def numeric_equality_filter(spark: SparkSession, base_dir: str, value: float = 3.0) -> DataFrame:

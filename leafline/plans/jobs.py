@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from leafline.functions.packing import unpack
 from leafline.plans.spec import CustomLeaf, Spec, leaves
 from leafline.sources.label_store import overwrite_partition
 from leafline.sources.tables import scan_partition
+from leafline.workspace import fresh_dir, remove_own_folder
 
 
 def today() -> str:
@@ -77,20 +77,31 @@ def run_label_job(
 ) -> None:
     """Label one day of the spec's model and replace its label partition.
 
-    ``dt`` defaults to today as ``yyyyMMdd``. Bad rows go to
-    ``quarantine_table`` (partition ``(dt, model)`` replaced too) when given.
+    ``dt`` defaults to today as ``yyyyMMdd``. With ``quarantine_table``, bad
+    rows replace that table's ``(dt, model)`` partition too: the day is then
+    labelled in one scan into a staging folder under ``spark.checkpoint.dir``
+    holding only records and bad rows, and both partitions are filled from it.
+    The staging copy also cuts the lineage, so a lost executor never sends the
+    second write back to the packed input.
     """
     dt = dt or today()
     labelled = label_day(packs, spec, store, dt)
-    if quarantine_table is not None:
-        labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_table is not None:
-            overwrite_partition(spark, quarantined(labelled), quarantine_table, dt, spec.model)
+    if quarantine_table is None:
         overwrite_partition(spark, day_records(packs, spec, store, dt, labelled), label_table, dt, spec.model)
+        return
+    stage = fresh_dir(spark, f"label-stage-{spec.model}-{dt}")
+    kept = keep_rows(
+        labelled.withColumn("features_str", F.when(F.col("reason").isNotNull(), F.col("features_str"))),
+        F.col("_emit") | F.col("reason").isNotNull(),
+        ["id", *LABEL_COLUMNS[1:], "features_str", "reason", "_emit"],
+    )
+    kept.write.parquet(stage)
+    try:
+        staged = spark.read.parquet(stage)
+        overwrite_partition(spark, quarantined(staged), quarantine_table, dt, spec.model)
+        overwrite_partition(spark, day_records(packs, spec, store, dt, staged), label_table, dt, spec.model)
     finally:
-        if quarantine_table is not None:
-            labelled.unpersist()
+        remove_own_folder(spark, stage)
 
 
 def daily_label_run(

@@ -21,6 +21,26 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_MADE_HERE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under the shared folder."""
-    return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created with :func:`fresh_dir`.
+
+    Only folders named by :func:`fresh_dir` in this process are accepted, so
+    a path from an argument, a setting or the data is never removed.
+    """
+    if path not in _MADE_HERE:
+        raise ValueError(f"{path!r} is not a folder made by fresh_dir in this process")
+    _MADE_HERE.discard(path)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(target, True)
