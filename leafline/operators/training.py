@@ -14,6 +14,8 @@ Training is distributed by Spark ML; examples are never collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 
 from leafline.functions.vectors import with_sparse_vector
 from leafline.operators.rows import keep_rows
+from leafline.operators.trees import AGE_SPEC, unpacked_model_rows
+from leafline.plans.catalog import load_spec
+from leafline.plans.labeling import custom_leaf_records, union_all
+from leafline.plans.spec import Branch, CustomLeaf, ModelLeaf, Node
 from leafline.sources.tables import read_table
 
 AGE_LABELS = tuple(str(i) for i in range(9))
@@ -86,32 +92,54 @@ def age_model_refit(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(test).select("userid", "label", F.col("predictedLabel").alias("predicted"))
 
 
+def pipeline_leaf(model: PipelineModel, vector: str, width: int = APP_SLOTS, suffix: str = ".0") -> CustomLeaf:
+    """A tree leaf that labels its rows with a fitted (or saved and loaded) pipeline.
+
+    The leaf decodes ``vector`` as sparse text (rows with unreadable text emit
+    nothing), scores it, and emits the predicted label text plus ``suffix``,
+    the top class probability and ``vector`` as the source.
+    """
+
+    def label(rows: DataFrame) -> DataFrame:
+        decoded = keep_rows(
+            with_sparse_vector(rows.select("id", vector), vector, ok="_ok", dense="_dense"), F.col("_ok"), ["id", "_dense"]
+        )
+        features = decoded.select("id", array_to_vector(fixed_width(F.col("_dense"), width)).alias("features"))
+        scored = model.transform(features)
+        return scored.select(
+            "id",
+            F.concat(F.col("predictedLabel"), F.lit(suffix)).alias("featureValue"),
+            F.array_max(vector_to_array("probability")).alias("confidenceScore"),
+            F.lit(vector).alias("source"),
+        )
+
+    return CustomLeaf(label, "pipeline")
+
+
+def load_pipeline_leaf(path: str, vector: str, width: int = APP_SLOTS, suffix: str = ".0") -> CustomLeaf:
+    """:func:`pipeline_leaf` for a pipeline saved with ``PipelineModel.write().save(path)``."""
+    return pipeline_leaf(PipelineModel.load(path), vector, width, suffix)
+
+
+def replace_model_leaves(node: Node | None, leaf: CustomLeaf) -> Node | None:
+    """The same tree with every model leaf replaced by ``leaf``."""
+    if isinstance(node, Branch):
+        return Branch(node.condition, replace_model_leaves(node.left, leaf), replace_model_leaves(node.right, leaf))
+    if isinstance(node, ModelLeaf):
+        return leaf
+    return node
+
+
 def age_fallback_labels(spark: SparkSession, base_dir: str, dt: str = "20260307") -> DataFrame:
     """Label age packs no source covers (the tree's model leaf) with the retrained model.
 
-    Trained on every example; scores the day's rows routed to the fallback leaf
-    whose vector text is valid. featureValue is the group as ``"k.0"``.
+    Trained on every example; the pipeline takes the place of the spec's model
+    leaf and labels the day's rows routed there whose vector text is valid.
+    featureValue is the group as ``"k.0"``.
     """
-    from leafline.operators.trees import AGE_SPEC, unpacked_model_rows
-    from leafline.operators.routing import assign_leaves
-    from leafline.plans.catalog import load_spec
-    from leafline.plans.spec import ModelLeaf, leaves
-
     model = fit_age_model(training_examples(spark, base_dir))
     spec = load_spec(read_table(spark, base_dir, "rule_specs"), AGE_SPEC)
+    tree = replace_model_leaves(spec.rules, pipeline_leaf(model, "vector"))
     packs = read_table(spark, base_dir, "feature_packs").where(F.col("dt") == dt)
     rows = unpacked_model_rows(packs, spec, keep=("id",))
-    routed = assign_leaves(rows, spec.rules, keep=["id", "vector"], leaf_col="_leaf")
-    model_leaves = [k for k, lf in enumerate(leaves(spec.rules), start=1) if isinstance(lf, ModelLeaf)]
-    routed = routed.where(F.col("_leaf").isin(model_leaves)).select("id", "vector")
-    todo = (
-        keep_rows(with_sparse_vector(routed, "vector", ok="_ok", dense="_dense"), F.col("_ok"), ["id", "_dense"])
-        .select("id", array_to_vector(fixed_width(F.col("_dense"), APP_SLOTS)).alias("features"))
-    )
-    scored = model.transform(todo)
-    return scored.select(
-        F.col("id"),
-        F.concat(F.col("predictedLabel"), F.lit(".0")).alias("featureValue"),
-        F.array_max(vector_to_array("probability")).alias("confidenceScore"),
-        F.lit("vector").alias("source"),
-    )
+    return union_all(custom_leaf_records(rows, replace(spec, rules=tree)))

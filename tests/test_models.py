@@ -96,3 +96,31 @@ def test_pmml_logistic_regression(spark):
 def test_pmml_other_models_are_refused():
     with pytest.raises(PmmlError):
         read_pmml('<PMML xmlns="http://www.dmg.org/PMML-4_4"><TreeModel functionName="classification"/></PMML>')
+
+
+def test_saved_pipeline_as_a_fallback_leaf(spark):
+    import json as _json
+
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from leafline.operators.training import fit_age_model, load_pipeline_leaf
+    from leafline.plans.labeling import custom_leaf_records
+    from leafline.plans.spec import Branch, FieldLeaf, Spec
+    from leafline.workspace import fresh_dir
+
+    # Made-up examples: slot 0 set means group "1", slot 1 set means group "2".
+    rows = [(i, "1" if i % 2 else "2", [1.0, 0.0] if i % 2 else [0.0, 1.0]) for i in range(40)]
+    examples = spark.createDataFrame(rows, "userid long, label string, d array<double>").select(
+        "userid", "label", array_to_vector("d").alias("features")
+    )
+    path = fresh_dir(spark, "pipeline")
+    fit_age_model(examples).write().save(path)
+    leaf = load_pipeline_leaf(path, "vector", width=2)
+    spec = Spec("s", ("id", "a", "vector"), ("t", "m"), ("t", "m"), Branch("a != null", FieldLeaf("a", 1.0), leaf))
+    packs = spark.createDataFrame(
+        [("x", None, "[[-1,2],[0,1]]"), ("y", None, "[[-1,2],[1,1]]"), ("z", None, "oops"), ("w", "5", "[[-1,2],[0,1]]")],
+        "id string, a string, vector string",
+    )
+    got = {r.id: (r.featureValue, r.source) for r in custom_leaf_records(packs, spec)[0].collect()}
+    assert got == {"x": ("1.0", "vector"), "y": ("2.0", "vector")}
