@@ -77,6 +77,11 @@ def load_ensemble(nodes: DataFrame, entry: CatalogEntry, max_nodes: int = MAX_NO
         raise KeyError(f"ensemble {entry.model_name!r} has no nodes")
     rows.sort(key=lambda r: (r.tree_id, r.node_id))
     pos = {(r.tree_id, r.node_id): i for i, r in enumerate(rows)}
+    problems = check_nodes(rows, pos)
+    if problems:
+        raise ValueError(
+            f"ensemble {entry.model_name!r} has {len(problems)} broken nodes, e.g. " + "; ".join(problems[:5])
+        )
     n = len(rows)
     feature = np.full(n, -1, dtype=np.int64)
     threshold = np.zeros(n, dtype=np.float32)
@@ -130,6 +135,27 @@ def load_ensemble(nodes: DataFrame, entry: CatalogEntry, max_nodes: int = MAX_NO
     )
 
 
+def check_nodes(rows, pos) -> list[str]:
+    """Nodes that cannot be walked: a split missing its slot, threshold or a
+    child, a child that does not exist, or a tree without a root."""
+    problems = []
+    roots = {r.tree_id for r in rows if r.node_id == 0}
+    for r in rows:
+        where = f"tree {r.tree_id} node {r.node_id}"
+        if r.tree_id not in roots:
+            problems.append(f"tree {r.tree_id} has no root")
+            roots.add(r.tree_id)
+        if r.leaf_value is not None:
+            continue
+        if r.feature_index is None or r.feature_index < 0 or r.threshold is None:
+            problems.append(f"{where} is a split without a slot or threshold")
+        for child in (r.yes_node, r.no_node, r.missing_node):
+            if child is None or (r.tree_id, child) not in pos:
+                problems.append(f"{where} points to a missing child")
+                break
+    return problems
+
+
 def margins_numpy(ens: Ensemble, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Class margins for a (rows, width) float32 matrix; slots at or beyond a
     row's length are missing."""

@@ -124,3 +124,14 @@ def test_saved_pipeline_as_a_fallback_leaf(spark):
     )
     got = {r.id: (r.featureValue, r.source) for r in custom_leaf_records(packs, spec)[0].collect()}
     assert got == {"x": ("1.0", "vector"), "y": ("2.0", "vector")}
+
+
+def test_broken_ensembles_are_refused(spark):
+    rows = [
+        ("m", 0, 0, 0, 0, 0.5, 1, None, 1, None),
+        ("m", 0, 0, 1, None, None, None, None, None, 1.0),
+        ("m", 1, 0, 3, None, None, None, None, None, 1.0),
+    ]
+    entry = CatalogEntry("m", "xgboost", ("a", "b"), 3, False, 0.5, None)
+    with pytest.raises(ValueError, match="broken nodes"):
+        load_ensemble(spark.createDataFrame(rows, NODES), entry)
