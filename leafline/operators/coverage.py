@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.operators.routing import field_types
 from leafline.plans.catalog import current_specs
 from leafline.plans.labeling import ModelStore, label_packs
 from leafline.plans.spec import CustomLeaf, FieldLeaf, ModelLeaf, leaves

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.conditions import case_on, condition
-from leafline.functions.packing import empty_to_null, holds_delimiter, is_decimal, pack, split_packed, unpack
+from leafline.functions.packing import holds_delimiter, is_decimal, pack, split_packed, unpack
 from leafline.functions.vectors import with_dense_vector, with_sparse_vector
 from leafline.operators.quality import PackLayout, layout_of, quarantine_rows
 from leafline.operators.rows import keep_rows

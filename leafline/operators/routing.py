@@ -65,7 +65,7 @@ def _case(leaf: Column, pairs: list[tuple[int, Column]], dtype: str) -> Column:
     return expr.cast(dtype)
 
 
-def field_leaf_records(df: DataFrame, tree: Node, leaf_col: str = "_leaf") -> tuple[Column, Column, Column, list[int]]:
+def field_leaf_records(tree: Node, leaf_col: str = "_leaf") -> tuple[Column, Column, Column, list[int]]:
     """featureValue, confidenceScore and source Columns for the field leaves.
 
     Returns the three Columns (null on other leaves) and the field-leaf numbers.
@@ -99,7 +99,7 @@ def tree_label(df: DataFrame, tree: Node) -> DataFrame:
     At most one record per row; duplicates in the input stay duplicates.
     """
     staged = df.select("*", leaf_number(tree, field_types(df)).alias("_leaf"))
-    value, conf, source, numbers = field_leaf_records(staged, tree)
+    value, conf, source, numbers = field_leaf_records(tree)
     if not numbers:
         return staged.sparkSession.createDataFrame([], LABEL_SCHEMA)
     return staged.where(F.col("_leaf").isin(numbers)).select(

@@ -1,7 +1,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leafline.functions.conditions import ConditionError, check_condition, condition, parse_condition
 from leafline.operators.routing import leaf_number

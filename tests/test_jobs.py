@@ -3,7 +3,6 @@ import math
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from leafline.plans import jobs
 from leafline.plans.labeling import ModelStore

@@ -99,8 +99,6 @@ def test_pmml_other_models_are_refused():
 
 
 def test_saved_pipeline_as_a_fallback_leaf(spark):
-    import json as _json
-
     from pyspark.ml.functions import array_to_vector
     from pyspark.sql import functions as F
 

@@ -2,11 +2,10 @@ import itertools
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from leafline.operators.routing import assign_leaves, branch_split, tree_label
 from leafline.operators.trees import without_model_leaves
-from leafline.plans.spec import Branch, FieldLeaf, ModelLeaf, parse_spec
+from leafline.plans.spec import Branch, FieldLeaf, parse_spec
 
 # The age spec's tree in the spec format (conditions as text).
 AGE_SPEC = json.dumps({

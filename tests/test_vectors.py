@@ -2,12 +2,9 @@ import json
 import math
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from leafline.functions.arrow_vectors import dense_from_pairs
 from leafline.functions.vectors import (
     decode_dense,
     decode_sparse,
@@ -15,9 +12,7 @@ from leafline.functions.vectors import (
     encode_sparse,
     multi_hot_array,
     multi_hot_text,
-    parse_sparse,
     sparse_is_valid,
-    sparse_to_dense,
     vocabulary_slots,
     with_sparse_vector,
 )
