@@ -12,6 +12,7 @@ lost, Spark recomputes the lost blocks from the input.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ from leafline.sources.tables import scan_partition
 from leafline.workspace import fresh_dir, remove_own_folder
 
 
+log = logging.getLogger(__name__)
+
+
 def today() -> str:
     return _dt.date.today().strftime("%Y%m%d")
 
@@ -123,9 +127,12 @@ def daily_label_run(
     dt = dt or today()
     store = ModelStore(spark, catalog, nodes)
     chosen, skipped = current_specs(specs, store.catalog)
+    for model, problems in sorted(skipped.items()):
+        log.warning("model %s has no valid spec and is skipped for %s: %s", model, dt, "; ".join(problems))
     for model, spec in sorted(chosen.items()):
         if models is not None and model not in models:
             continue
+        log.info("labelling %s for %s with spec %s", model, dt, spec.name)
         run_label_job(spark, spec, packs, store, label_table, dt, quarantine_table)
     return skipped
 
