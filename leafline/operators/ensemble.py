@@ -156,9 +156,24 @@ def check_nodes(rows, pos) -> list[str]:
     return problems
 
 
+WALK_CELLS = 4_000_000
+
+
 def margins_numpy(ens: Ensemble, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Class margins for a (rows, width) float32 matrix; slots at or beyond a
-    row's length are missing."""
+    row's length are missing. Rows are walked in chunks so that at most about
+    ``WALK_CELLS`` (row, tree) positions are held at once."""
+    onehot = np.zeros((ens.num_trees, ens.num_class))
+    onehot[np.arange(ens.num_trees), ens.tree_class] = 1.0
+    step_rows = max(1, WALK_CELLS // max(ens.num_trees, 1))
+    out = np.empty((x.shape[0], ens.num_class))
+    for start in range(0, x.shape[0], step_rows):
+        stop = min(start + step_rows, x.shape[0])
+        out[start:stop] = ens.base_score + _leaf_values(ens, x[start:stop], lengths[start:stop]) @ onehot
+    return out
+
+
+def _leaf_values(ens: Ensemble, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     m = x.shape[0]
     node = np.broadcast_to(ens.root, (m, ens.num_trees)).copy()
     rows = np.arange(m)[:, None]
@@ -169,10 +184,7 @@ def margins_numpy(ens: Ensemble, x: np.ndarray, lengths: np.ndarray) -> np.ndarr
         v = np.where(inside, x[rows, np.where(inside, f, 0)], np.float32(np.nan))
         step = np.where(np.isnan(v), ens.missing[node], np.where(v < ens.threshold[node], ens.yes[node], ens.no[node]))
         node = np.where(ens.is_leaf[node], node, step)
-    leaf = ens.leaf_value[node]
-    onehot = np.zeros((ens.num_trees, ens.num_class))
-    onehot[np.arange(ens.num_trees), ens.tree_class] = 1.0
-    return ens.base_score + leaf @ onehot
+    return ens.leaf_value[node]
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
