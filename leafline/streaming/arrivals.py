@@ -24,7 +24,11 @@ PACKS_SCHEMA = "id string, features_str string, dt string, model string, ingest_
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Packed files in ``landing_dir`` as a stream, oldest files first."""
+    """Packed files in ``landing_dir`` as a stream, oldest files first.
+
+    Files land in the folder itself or in ``key=value`` subfolders (for
+    example one per landing day), which Spark reads as partitions.
+    """
     return (
         spark.readStream.schema(PACKS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
