@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafline.plans.catalog import current_specs
@@ -50,7 +50,7 @@ def label_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         parts.append(labelled.select("dt", F.lit(model).alias("model"), outcome.alias("outcome")))
     counts = reduce(DataFrame.unionByName, parts).groupBy("dt", "model", "outcome").agg(F.count(F.lit(1)).alias("rows"))
-    totals = packs.groupBy("dt", "model").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, ["dt", "model"]).select(
-        "dt", "model", "outcome", "rows", (F.col("rows") / F.col("_total")).alias("share")
-    )
+    # A handful of outcomes per partition: the totals come from the counts
+    # themselves instead of another scan of the packed table.
+    total = F.sum("rows").over(Window.partitionBy("dt", "model"))
+    return counts.select("dt", "model", "outcome", "rows", (F.col("rows") / total).alias("share"))

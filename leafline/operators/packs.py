@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leafline.functions.conditions import case_on, condition
 from leafline.functions.packing import holds_delimiter, is_decimal, pack, split_packed, unpack
 from leafline.functions.vectors import with_dense_vector, with_sparse_vector
-from leafline.operators.quality import PackLayout, layout_of, quarantine_rows
+from leafline.operators.quality import PackLayout, layout_of, quarantine_rows, with_quarantine_reason
 from leafline.operators.rows import keep_rows
 from leafline.operators.routing import field_types
 from leafline.plans.catalog import current_specs, load_catalog, load_spec
@@ -173,15 +173,16 @@ def pack_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined rows per (dt, model, reason), with their share of the partition."""
-    p = packs(spark, base_dir)
-    bad = quarantine_rows(p, current_layouts(spark, base_dir)).groupBy("dt", "model", "reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    totals = p.groupBy("dt", "model").agg(F.count(F.lit(1)).alias("_total"))
-    return bad.join(totals, ["dt", "model"]).select(
-        "dt", "model", "reason", "rows", (F.col("rows") / F.col("_total")).alias("share")
-    )
+    """Quarantined rows per (dt, model, reason), with their share of the partition.
+
+    One scan: every row is counted under its reason (null for good rows), and
+    the partition totals are summed from those few counts.
+    """
+    checked = with_quarantine_reason(packs(spark, base_dir), current_layouts(spark, base_dir))
+    counts = checked.groupBy("dt", "model", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("dt", "model"))
+    shares = counts.select("dt", "model", "reason", "rows", (F.col("rows") / total).alias("share"))
+    return shares.where(F.col("reason").isNotNull())
 
 
 def decode_pack_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,11 +63,11 @@ def _part(parts: Column, layout: PackLayout, field: str) -> Column:
     return empty_to_null(F.get(parts, layout.fields.index(field)))
 
 
-def quarantine_rows(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
-    """Every bad packed row of the given models with its first failing check.
+def with_quarantine_reason(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
+    """Packed rows of the given models with ``reason``: the first failing check, or null.
 
-    One scan. The packed text is split once and each vector part is parsed
-    once into a column of its own; the checks then read those columns.
+    The packed text is split once and each vector part is parsed once into a
+    column of its own; the checks then read those columns.
     """
     parts = split_packed("features_str")
     staged = packs.where(F.col("model").isin(list(layouts))).select(
@@ -117,5 +117,10 @@ def quarantine_rows(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFra
     reason = F.when(model == items[0][0], reason_for(*items[0]))
     for m, lay in items[1:]:
         reason = reason.when(model == m, reason_for(m, lay))
-    checked = staged.select("id", "dt", "model", "features_str", reason.alias("reason"))
+    return staged.select("id", "dt", "model", "features_str", reason.alias("reason"))
+
+
+def quarantine_rows(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
+    """Every bad packed row of the given models with its first failing check, in one scan."""
+    checked = with_quarantine_reason(packs, layouts)
     return keep_rows(checked, F.col("reason").isNotNull(), ["id", "dt", "model", "features_str", "reason"])

@@ -66,3 +66,17 @@ def test_quarantine_matches_python(spark, data_dir, folder):
     )
     got = sorted((tuple(r) for r in pack_quarantine(spark, base).collect()), key=repr)
     assert got == want
+
+
+def test_summary_agrees_with_the_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from leafline.operators.packs import quarantine_summary
+
+    base = os.path.join(data_dir, "odd")
+    packs = spark.read.parquet(f"{base}/feature_packs.parquet")
+    totals = {(r.dt, r.model): r.c for r in packs.groupBy("dt", "model").agg(F.count("*").alias("c")).collect()}
+    rows = pack_quarantine(spark, base).groupBy("dt", "model", "reason").agg(F.count("*").alias("n")).collect()
+    want = sorted(((r.dt, r.model, r.reason, r.n, r.n / totals[(r.dt, r.model)]) for r in rows), key=repr)
+    got = sorted((tuple(r) for r in quarantine_summary(spark, base).collect()), key=repr)
+    assert got == want
