@@ -142,7 +142,7 @@ def sparse_checks(text: Column, parsed: Column) -> Column:
         & (size >= 0)
         & (size < F.lit(2147483632.0))
         & (F.floor(size) == size)
-        & F.forall(F.filter(parsed, lambda p, i: i > 0), pair_ok)
+        & F.forall(F.slice(parsed, 2, F.greatest(F.size(parsed) - 1, F.lit(0))), pair_ok)
     )
     return F.coalesce(ok, F.lit(False))
 
