@@ -340,3 +340,42 @@ SELECT id, dt, s[20] AS house_level FROM (
 WHERE regexp_full_match(s[20], '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
   AND TRY_CAST(s[20] AS DOUBLE) = 3
 """
+
+PACK_FIELD_FILL_RATES_SQL = """
+WITH layout(model, n) AS (VALUES ('age_group', 6), ('marital_status', 4), ('income_level', 3), ('risk_score', 20)),
+names(model, field, position) AS (VALUES
+  ('age_group', 'jr_age', 1), ('age_group', 'xinan_age', 2), ('age_group', 'jl_age', 3), ('age_group', 'umc_age', 4),
+  ('age_group', 'yc_age', 5), ('age_group', 'vector', 6),
+  ('marital_status', 'bank_marital', 1), ('marital_status', 'insure_marital', 2), ('marital_status', 'resume_marital', 3),
+  ('marital_status', 'survey_marital', 4),
+  ('income_level', 'bank_income_band', 1), ('income_level', 'tax_income_band', 2), ('income_level', 'spend_vector', 3),
+  ('risk_score', 'pay_fail_cnt_3m', 1), ('risk_score', 'loan_app_cnt_180d', 2), ('risk_score', 'night_active_pct', 3),
+  ('risk_score', 'game_time_pct', 4), ('risk_score', 'car_interest_pct', 5), ('risk_score', 'parent_interest_pct', 6),
+  ('risk_score', 'house_interest_180d_pct', 7), ('risk_score', 'skill_level', 8), ('risk_score', 'life_service_pct', 9),
+  ('risk_score', 'other_finance_180d_pct', 10), ('risk_score', 'insurance_pct', 11), ('risk_score', 'transit_pct', 12),
+  ('risk_score', 'prev_overdue_7d', 13), ('risk_score', 'house_interest_now_pct', 14),
+  ('risk_score', 'dpd_days_this_month', 15), ('risk_score', 'high_risk_all_pct', 16), ('risk_score', 'study_work_pct', 17),
+  ('risk_score', 'app_score', 18), ('risk_score', 'withhold_fail_avg_3m', 19), ('risk_score', 'house_level', 20)),
+clean AS (
+  SELECT p.model, string_split(p.features_str, '_') AS s FROM feature_packs p JOIN layout l USING (model)
+  WHERE p.features_str IS NOT NULL AND len(string_split(p.features_str, '_')) = l.n)
+SELECT n.model, n.field, CAST(n.position AS INTEGER) AS position, count(*) AS rows,
+  count(*) FILTER (WHERE c.s[n.position] <> '') AS filled_rows,
+  count(*) FILTER (WHERE c.s[n.position] <> '') / count(*) AS fill_rate
+FROM names n JOIN clean c USING (model)
+GROUP BY n.model, n.field, n.position
+"""
+
+RISK_UNPACKED_SQL = """
+WITH p AS (
+  SELECT id, dt, string_split(features_str, '_') AS s FROM feature_packs
+  WHERE model = 'risk_score' AND features_str IS NOT NULL AND len(string_split(features_str, '_')) = 20)
+SELECT id, dt, CAST(nullif(s[1], '') AS DOUBLE) AS pay_fail_cnt_3m, CAST(nullif(s[2], '') AS DOUBLE) AS loan_app_cnt_180d, CAST(nullif(s[3], '') AS DOUBLE) AS night_active_pct, CAST(nullif(s[4], '') AS DOUBLE) AS game_time_pct, CAST(nullif(s[5], '') AS DOUBLE) AS car_interest_pct, CAST(nullif(s[6], '') AS DOUBLE) AS parent_interest_pct, CAST(nullif(s[7], '') AS DOUBLE) AS house_interest_180d_pct, CAST(nullif(s[8], '') AS DOUBLE) AS skill_level, CAST(nullif(s[9], '') AS DOUBLE) AS life_service_pct, CAST(nullif(s[10], '') AS DOUBLE) AS other_finance_180d_pct, CAST(nullif(s[11], '') AS DOUBLE) AS insurance_pct, CAST(nullif(s[12], '') AS DOUBLE) AS transit_pct, CAST(nullif(s[13], '') AS DOUBLE) AS prev_overdue_7d, CAST(nullif(s[14], '') AS DOUBLE) AS house_interest_now_pct, CAST(nullif(s[15], '') AS DOUBLE) AS dpd_days_this_month, CAST(nullif(s[16], '') AS DOUBLE) AS high_risk_all_pct, CAST(nullif(s[17], '') AS DOUBLE) AS study_work_pct, CAST(nullif(s[18], '') AS DOUBLE) AS app_score, CAST(nullif(s[19], '') AS DOUBLE) AS withhold_fail_avg_3m, CAST(nullif(s[20], '') AS DOUBLE) AS house_level
+FROM p
+WHERE len(list_filter(s, lambda x: x <> '' AND NOT regexp_full_match(x, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))) = 0
+"""
+
+EXPRESSION_ROUTE_SQL = f"""
+SELECT id, dt FROM ({RISK_UNPACKED_SQL})
+WHERE coalesce(pay_fail_cnt_3m > 0.05, false) AND coalesce(dpd_days_this_month >= 2, false)
+"""

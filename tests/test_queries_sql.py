@@ -25,6 +25,9 @@ CASES = {
     "dirty_source_values": (packs.dirty_source_values, packs.DIRTY_SOURCE_SQL),
     "pack_age_sources": (packs.pack_age_sources, packs.PACK_AGE_SOURCES_SQL),
     "numeric_equality_filter": (packs.numeric_equality_filter, packs.NUMERIC_EQUALITY_SQL),
+    "pack_field_fill_rates": (packs.pack_field_fill_rates, packs.PACK_FIELD_FILL_RATES_SQL),
+    "risk_unpacked": (packs.risk_unpacked, packs.RISK_UNPACKED_SQL),
+    "expression_route": (packs.expression_route, packs.EXPRESSION_ROUTE_SQL),
     "label_source_summary": (labels.label_source_summary, labels.LABEL_SOURCE_SUMMARY_SQL),
     "confident_labels": (labels.confident_labels, labels.CONFIDENT_LABELS_SQL),
     "latest_labels": (labels.latest_labels, labels.LATEST_LABELS_SQL),
