@@ -45,3 +45,20 @@ def test_randomized_mode(spark):
     assert rows[0].c != rows[1].c
     assert [r.back for r in rows] == ["same", "same", "", None]
     assert len(rows[0].c) == 2 * (28 + 4)
+
+
+def test_label_ids_round_trip(spark, data_dir):
+    import os
+
+    from leafline.operators.labels import decrypt_label_ids, encrypt_ids_gcm, encrypt_label_ids
+
+    base = os.path.join(data_dir, "odd")
+    ids = sorted((r.id for r in spark.read.parquet(f"{base}/label_store.parquet").collect()), key=repr)
+    assert sorted((r.id_plain for r in decrypt_label_ids(spark, base).collect()), key=repr) == ids
+    ciphers = [r.id_cipher for r in encrypt_label_ids(spark, base).collect()]
+    assert all(c is None or (c == c.upper() and len(c) % 32 == 0) for c in ciphers)
+    gcm = encrypt_ids_gcm(spark, base).select(
+        "id_cipher", decrypt_randomized("id_cipher", KEY).alias("back")
+    ).collect()
+    assert sorted((r.back for r in gcm), key=repr) == ids
+    assert len({r.id_cipher for r in gcm if r.id_cipher is not None}) == sum(r.id_cipher is not None for r in gcm)

@@ -40,3 +40,20 @@ def test_pack_then_unpack_round_trip(spark, rows):
 def test_values_holding_the_delimiter_are_detected(spark):
     df = spark.createDataFrame([("a_b", "c"), ("a", None)], "x string, y string")
     assert [r[0] for r in df.select(holds_delimiter(["x", "y"])).collect()] == [True, False]
+
+
+def test_packed_age_sources_unpack_to_the_sources(spark, data_dir):
+    import os
+
+    from leafline.operators.packs import pack_age_sources
+
+    base = os.path.join(data_dir, "odd")
+    fields = ["jr_age", "xinan_age", "jl_age", "umc_age", "yc_age", "vector"]
+    src = spark.read.parquet(f"{base}/age_sources.parquet").collect()
+    want = sorted(
+        ((str(r.userid), *[None if getattr(r, f) in (None, "") else getattr(r, f) for f in fields]) for r in src
+         if not any(getattr(r, f) is not None and "_" in getattr(r, f) for f in fields)),
+        key=repr,
+    )
+    back = unpack(pack_age_sources(spark, base), fields)
+    assert sorted(map(tuple, back.collect()), key=repr) == want

@@ -144,3 +144,23 @@ def test_multi_hot_exact_tokens(spark):
     df = spark.createDataFrame([("app|APP",), (" app|ñ助",)], "t string")
     got = [r[0] for r in df.select(multi_hot_text("t", vocab, "|")).collect()]
     assert got == [[0.0, 1.0, 0.0], [1.0, 0.0, 1.0]]
+
+
+def test_pack_vectors_against_python(spark, data_dir):
+    import os
+
+    from leafline.operators.packs import decode_pack_vectors
+
+    base = os.path.join(data_dir, "odd")
+    packs = spark.read.parquet(f"{base}/feature_packs.parquet").where("model = 'age_group'").collect()
+    want = []
+    for r in packs:
+        if r.features_str is None or len(r.features_str.split("_")) != 6:
+            continue
+        vec = r.features_str.split("_")[5] or None
+        if vec is None:
+            continue
+        dense = py_sparse(vec)
+        want.append((r.id, r.dt, dense is not None, dense))
+    got = [tuple(r) for r in decode_pack_vectors(spark, base).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
