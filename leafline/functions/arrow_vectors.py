@@ -57,6 +57,7 @@ def sparse_entries(parsed: pa.Array):
 
 
 def densify_batch(parsed: pa.Array) -> pa.Array:
+    """Dense Arrow list array of a batch of parsed sparse vectors (null stays null)."""
     valid, sizes, rows, slots, values = sparse_entries(parsed)
     offsets = np.zeros(len(sizes) + 1, dtype=np.int64)
     np.cumsum(sizes, out=offsets[1:])

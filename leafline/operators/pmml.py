@@ -54,6 +54,7 @@ MODEL_ELEMENTS = {
 
 
 def read_pmml(document: str) -> PmmlRegression:
+    """Read a PMML document holding a classification RegressionModel; refuse anything else."""
     root = ET.fromstring(document)
     models = [el for el in root if _local(el.tag) in MODEL_ELEMENTS]
     if not models:

@@ -74,6 +74,7 @@ def age_model_pipeline(max_iter: int = 100, reg: float = 0.01) -> Pipeline:
 
 
 def fit_age_model(examples: DataFrame) -> PipelineModel:
+    """Fit the age pipeline on ``(label, features)`` rows; the decoder knows the fitted label order."""
     model = age_model_pipeline().fit(examples)
     labels = model.stages[0].labels
     model.stages[-1].setLabels(labels)
@@ -81,6 +82,7 @@ def fit_age_model(examples: DataFrame) -> PipelineModel:
 
 
 def held_out(userid: Column, folds: int = 5) -> Column:
+    """Rows held out for evaluation: ids that are a multiple of ``folds``."""
     return userid % folds == 0
 
 

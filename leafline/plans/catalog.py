@@ -38,6 +38,7 @@ class CatalogEntry:
 
 
 def load_catalog(catalog: DataFrame) -> dict[str, CatalogEntry]:
+    """Model catalog entries by model name (a bounded collect of a configuration table)."""
     rows = collect_bounded(
         catalog.select("model_name", "kind", "class_labels", "num_features", "sparse", "base_score", "document"),
         MAX_CATALOG,

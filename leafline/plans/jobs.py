@@ -67,6 +67,7 @@ def day_records(
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:
+    """Quarantined rows of a labelled projection: id, packed text and reason."""
     return keep_rows(labelled, F.col("reason").isNotNull(), ["id", "features_str", "reason"])
 
 
@@ -138,6 +139,7 @@ def daily_label_run(
 
 
 def day_range(first: str, last: str) -> list[str]:
+    """Every ``yyyyMMdd`` day from ``first`` to ``last``, both included."""
     start = _dt.datetime.strptime(first, "%Y%m%d").date()
     end = _dt.datetime.strptime(last, "%Y%m%d").date()
     return [(start + _dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((end - start).days + 1)]

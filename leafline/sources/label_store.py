@@ -34,10 +34,12 @@ def create_partitioned_table(spark: SparkSession, name: str, columns: str, locat
 
 
 def create_label_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register the label table (records partitioned by dt and model) over ``location``."""
     create_partitioned_table(spark, name, LABEL_TABLE_COLUMNS, location)
 
 
 def create_quarantine_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register the quarantine table (bad packed rows and reasons by dt and model) over ``location``."""
     create_partitioned_table(spark, name, QUARANTINE_TABLE_COLUMNS, location)
 
 

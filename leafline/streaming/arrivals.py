@@ -78,6 +78,7 @@ def start_labelling(
 
 
 def run_until_idle(queries: list[StreamingQuery]) -> None:
+    """Wait for available-now queries to finish; re-raise a query's failure."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
