@@ -181,10 +181,11 @@ def check_tree(node: Node | None, schema: set[str], catalog: dict[str, str] | No
     it is None, model names are not checked.
     """
     problems: list[str] = []
-
-    def walk(n: Node | None, path: str) -> None:
+    stack: list[tuple[Node | None, str]] = [(node, "rules")]
+    while stack:
+        n, path = stack.pop()
         if n is None:
-            return
+            continue
         if isinstance(n, Branch):
             if isinstance(n.condition, str) and n.condition.strip():
                 try:
@@ -192,8 +193,8 @@ def check_tree(node: Node | None, schema: set[str], catalog: dict[str, str] | No
                     problems.extend(f"condition at {path}: {p}" for p in check_condition(expr, schema))
                 except ConditionError as e:
                     problems.append(f"condition at {path}: {e}")
-            walk(n.left, path + ".left")
-            walk(n.right, path + ".right")
+            stack.append((n.right, path + ".right"))
+            stack.append((n.left, path + ".left"))
         elif isinstance(n, FieldLeaf):
             if n.field not in schema:
                 problems.append(f"leaf at {path}: field {n.field!r} is not in the schema")
@@ -205,8 +206,6 @@ def check_tree(node: Node | None, schema: set[str], catalog: dict[str, str] | No
                     problems.append(f"leaf at {path}: model {n.model!r} is not in the model catalog")
                 elif catalog[n.model] != n.kind:
                     problems.append(f"leaf at {path}: model {n.model!r} is a {catalog[n.model]} model, not {n.kind}")
-
-    walk(node, "rules")
     return problems
 
 
@@ -231,18 +230,29 @@ def parse_spec(name: str, text: str, catalog: dict[str, str] | None = None) -> S
 def leaves(node: Node | None) -> list[Leaf | None]:
     """Leaves in pre-order, left before right; ``None`` marks a dropping child.
 
-    Position ``k - 1`` in this list is the leaf numbered ``k``.
+    Position ``k - 1`` in this list is the leaf numbered ``k``. Iterative, so
+    long chains of branches do not hit Python's recursion limit.
     """
-    if node is None:
-        return [None]
-    if isinstance(node, Branch):
-        return leaves(node.left) + leaves(node.right)
-    return [node]
+    out: list[Leaf | None] = []
+    stack: list[Node | None] = [node]
+    while stack:
+        n = stack.pop()
+        if isinstance(n, Branch):
+            stack.append(n.right)
+            stack.append(n.left)
+        else:
+            out.append(n)
+    return out
 
 
 def condition_fields(node: Node | None) -> set[str]:
     """Field names read by a tree's text conditions."""
-    if isinstance(node, Branch):
-        own = fields_of(parse_condition(node.condition)) if isinstance(node.condition, str) else set()
-        return own | condition_fields(node.left) | condition_fields(node.right)
-    return set()
+    out: set[str] = set()
+    stack = [node]
+    while stack:
+        n = stack.pop()
+        if isinstance(n, Branch):
+            if isinstance(n.condition, str):
+                out |= fields_of(parse_condition(n.condition))
+            stack += [n.left, n.right]
+    return out

@@ -133,3 +133,33 @@ def test_broken_ensembles_are_refused(spark):
     entry = CatalogEntry("m", "xgboost", ("a", "b"), 3, False, 0.5, None)
     with pytest.raises(ValueError, match="broken nodes"):
         load_ensemble(spark.createDataFrame(rows, NODES), entry)
+
+
+def test_a_large_random_ensemble_scores_in_batches(spark):
+    """1,800 random depth-4 trees over 64 slots: the vectorized walk runs and
+    agrees with a per-row walk on a sample."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for t in range(1800):
+        for node in range(15):
+            rows.append(("big", t, t % 9, node, int(rng.integers(0, 64)), float(rng.random()),
+                         2 * node + 1, 2 * node + 2, int(2 * node + 1 + rng.integers(0, 2)), None))
+        for node in range(15, 31):
+            rows.append(("big", t, t % 9, node, None, None, None, None, None, float(rng.normal())))
+    entry = CatalogEntry("big", "xgboost", tuple(str(i) for i in range(9)), 64, False, 0.5, None)
+    ens = load_ensemble(spark.createDataFrame(rows, NODES), entry)
+    vectors = [[float(x) if rng.random() > 0.05 else float("nan") for x in rng.random(64)] for _ in range(2000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, v array<double>")
+    out = {r.i: r.p for r in df.select("i", probabilities(spark, ens, "v").alias("p")).collect()}
+    nodes = {(r[1], r[3]): r for r in rows}
+    for i in range(0, 2000, 97):
+        margins = [0.5] * 9
+        for t in range(1800):
+            n = 0
+            while nodes[(t, n)][9] is None:
+                _, _, _, _, f, thr, y, no, mi, _ = nodes[(t, n)]
+                v = np.float32(vectors[i][f])
+                n = mi if np.isnan(v) else (y if v < np.float32(thr) else no)
+            margins[t % 9] += float(np.float32(nodes[(t, n)][9]))
+        e = np.exp(np.array(margins) - max(margins))
+        assert out[i] == pytest.approx(list(e / e.sum()), rel=1e-9)

@@ -134,3 +134,25 @@ def test_deep_right_chains_do_not_nest(spark):
         tree = Branch(f"a == b", FieldLeaf("b", 0.5), tree) if i % 2 else Branch("b != null", FieldLeaf("b", 0.9), tree)
     df = spark.createDataFrame([("1", "x", None), ("2", "x", "x")], "id string, a string, b string")
     assert len(tree_label(df, tree).collect()) == 2
+
+
+def test_a_thousand_arm_chain(spark):
+    tree = None
+    for i in range(1000):
+        tree = Branch(f"a == b || b != null", FieldLeaf("b", i / 1000), tree) if i % 2 else Branch("a != null", FieldLeaf("a", 0.5), tree)
+    df = spark.createDataFrame([("1", "x", None), ("2", None, "y"), ("3", None, None)], "id string, a string, b string")
+    assert sorted(r.id for r in tree_label(df, tree).collect()) == ["1", "2"]
+
+
+def test_partition_scan_prunes_partitions(spark):
+    from leafline.sources.tables import scan_partition
+    from leafline.workspace import fresh_dir
+
+    path = fresh_dir(spark, "packs")
+    rows = [(f"u{i}", "1_2", f"2026030{i % 3 + 1}", m) for i in range(12) for m in ("age_group", "marital_status")]
+    spark.createDataFrame(rows, "id string, features_str string, dt string, model string").write.partitionBy(
+        "dt", "model").parquet(path)
+    df = scan_partition(spark.read.parquet(path), "20260302", "marital_status")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "20260302" in plan.split("PartitionFilters")[1]
+    assert df.columns == ["id", "features_str"] and df.count() == 4
