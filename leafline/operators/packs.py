@@ -70,12 +70,13 @@ def pack_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_id_report(spark: SparkSession, base_dir: str, threshold: float = 0.01) -> DataFrame:
     """Ids holding more than ``threshold`` of their (dt, model) partition's rows.
 
-    Per-id counts are combined map-side; partition totals are one row per
+    Per-id counts are combined map-side; partition totals are summed from
+    those counts (the same exchange, no second scan) and are one row per
     (dt, model), small enough for Spark to broadcast when it measures them.
     """
     p = packs(spark, base_dir)
     per_id = p.groupBy("dt", "model", "id").agg(F.count(F.lit(1)).alias("rows"))
-    totals = p.groupBy("dt", "model").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per_id.groupBy("dt", "model").agg(F.sum("rows").alias("_total"))
     return (
         per_id.join(totals, ["dt", "model"])
         .where(F.col("rows") > F.col("_total") * threshold)

@@ -29,17 +29,24 @@ def model_store(spark: SparkSession, base_dir: str) -> ModelStore:
     )
 
 
-def app_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """age_sources rows whose app vector decodes, with its parsed pairs."""
-    src = read_table(spark, base_dir, "age_sources")
+def app_vectors(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("userid",)) -> DataFrame:
+    """age_sources rows whose app vector decodes: ``columns`` plus the parsed pairs.
+
+    Only the named columns are read; rows leave through a generator, which
+    later projections cannot prune through.
+    """
+    src = read_table(spark, base_dir, "age_sources").select(*dict.fromkeys((*columns, "vector")))
     decoded = with_sparse_vector(src, "vector", ok="_vector_ok", dense=None, pairs="_pairs")
-    return keep_rows(decoded, F.col("_vector_ok"), [*src.columns, "_pairs"])
+    return keep_rows(decoded, F.col("_vector_ok"), [*columns, "_pairs"])
 
 
-def app_probabilities(spark: SparkSession, base_dir: str, model: str = APP_MODEL) -> tuple[DataFrame, object]:
+def app_probabilities(
+    spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("userid",), model: str = APP_MODEL
+) -> tuple[DataFrame, object]:
     store = model_store(spark, base_dir)
     ens = store.ensemble(model)
-    scored = app_vectors(spark, base_dir).withColumn("_probs", probabilities(spark, ens, F.col("_pairs"), sparse=True))
+    rows = app_vectors(spark, base_dir, columns)
+    scored = rows.withColumn("_probs", probabilities(spark, ens, F.col("_pairs"), sparse=True))
     return scored, ens
 
 
@@ -71,7 +78,7 @@ def ensemble_class_probabilities(spark: SparkSession, base_dir: str) -> DataFram
 
 def model_vs_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often the app model's label agrees numerically with each age source."""
-    scored, ens = app_probabilities(spark, base_dir)
+    scored, ens = app_probabilities(spark, base_dir, AGE_SOURCES)
     index, _ = top_class(F.col("_probs"))
     rows = scored.select(*AGE_SOURCES, label_of(ens, index).alias("_label"))
     predicted = F.col("_label").try_cast("decimal(38,18)")
