@@ -116,9 +116,14 @@ def sparse_size(parsed: Column) -> Column:
 
 
 def sparse_checks(text: Column, parsed: Column) -> Column:
-    """Validity of sparse text given its parsed form (see :func:`sparse_is_valid`)."""
+    """Validity of sparse text given its parsed form (see :func:`sparse_is_valid`).
+
+    The lambdas read only their own element: an outer column referenced inside
+    a lambda may be inlined there by the optimizer and recomputed per element.
+    """
     header = F.get(parsed, 0)
     size = F.get(header, 1)
+    pairs = F.slice(parsed, 2, F.greatest(F.size(parsed) - 1, F.lit(0)))
 
     def pair_ok(p: Column) -> Column:
         return (
@@ -127,9 +132,9 @@ def sparse_checks(text: Column, parsed: Column) -> Column:
             & F.get(p, 0).isNotNull()
             & F.get(p, 1).isNotNull()
             & (F.get(p, 0) > F.lit(-1.0))
-            & (F.get(p, 0) < size)
         )
 
+    largest_index = F.array_max(F.transform(pairs, lambda p: F.get(p, 0)))
     ok = (
         parsed.isNotNull()
         & F.rtrim(text).endswith("]")
@@ -142,7 +147,9 @@ def sparse_checks(text: Column, parsed: Column) -> Column:
         & (size >= 0)
         & (size < F.lit(2147483632.0))
         & (F.floor(size) == size)
-        & F.forall(F.slice(parsed, 2, F.greatest(F.size(parsed) - 1, F.lit(0))), pair_ok)
+        & F.forall(pairs, pair_ok)
+        & F.coalesce(largest_index < size, F.lit(True))
+        & ((size > 0) | (F.size(pairs) == 0))
     )
     return F.coalesce(ok, F.lit(False))
 

@@ -60,6 +60,10 @@ CASES = [
     "[[-1,3],[-1,9]]",
     '[[-1,3],["1",1]]',
     "[[-1,5],[4,2],[0,1],[4,3]]",
+    "[[-1,0],[-0.5,1]]",
+    "[[-1,1],[-0.5,1]]",
+    "[[-1,2],[1.99,4]]",
+    "[[-1,2],[2,4]]",
     None,
 ]
 
