@@ -144,17 +144,28 @@ def age_label_index(spark: SparkSession, base_dir: str, column: str = "jr_age")
 def register_label_functions(spark: SparkSession, key_hex: str) -> None:
     """Register ``multi_hot(text, vocabulary_text, delimiter)`` and ``id_codec(text, flag)`` for SQL.
 
+    ``multi_hot`` uses the helper ``ones_at(slots, width)``, registered too.
+
     Both are SQL functions over built-in expressions, so queries calling them
     run without a Python worker. ``id_codec`` encrypts for flag ``'encode'``,
     decrypts for ``'decode'`` and fails the query for any other flag. The key
     is part of the function body and so of query plans that call it.
     """
+    # Work grows with the tokens of a row: each token is looked up in the
+    # vocabulary once, and ones are placed between runs of zeros.
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION ones_at(slots ARRAY<INT>, width INT) RETURNS ARRAY<DOUBLE> RETURN "
+        "concat(flatten(zip_with(slots, concat(array(0), slots), (p, q) -> "
+        "IF(p IS NULL, CAST(array() AS ARRAY<DOUBLE>), concat(array_repeat(0.0D, p - q - 1), array(1.0D))))), "
+        "array_repeat(0.0D, width - coalesce(array_max(slots), 0)))"
+    )
     vocab = "array_distinct(split(vocabulary_text, concat('\\\\Q', delimiter, '\\\\E'), -1))"
     tokens = "split(text, concat('\\\\Q', delimiter, '\\\\E'), -1)"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION multi_hot(text STRING, vocabulary_text STRING, delimiter STRING) "
         "RETURNS ARRAY<DOUBLE> RETURN CASE WHEN text IS NULL OR text = '' THEN NULL ELSE "
-        f"transform({vocab}, w -> IF(w <> '' AND array_contains({tokens}, w), 1.0D, 0.0D)) END"
+        f"ones_at(array_sort(array_distinct(filter(transform({tokens}, "
+        f"t -> IF(t <> '', CAST(array_position({vocab}, t) AS INT), 0)), p -> p > 0))), size({vocab})) END"
     )
     if not all(c in "0123456789abcdefABCDEF" for c in key_hex):
         raise ValueError("key must be hex text")
