@@ -1,6 +1,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from leafline.functions.conditions import ConditionError, check_condition, condition, parse_condition
 from leafline.operators.routing import leaf_number
@@ -117,3 +118,15 @@ def test_random_trees_match_a_python_walk(spark, tree):
     types = {f.name: f.dataType for f in df.schema}
     got = [r[0] for r in df.select(leaf_number(tree, types)).collect()]
     assert got == [py_leaf(tree, r) for r in rows]
+
+
+@settings(max_examples=15, deadline=None)
+@given(tree=trees(3))
+def test_records_plus_dropped_rows_equal_the_input(spark, tree):
+    from leafline.operators.routing import assign_leaves, tree_label
+
+    rows = [(str(i), a, b, c) for i, (a, b, c) in enumerate((a, b, c) for a in VALUES for b in VALUES for c in VALUES)]
+    df = spark.createDataFrame(rows, "id string, a string, b string, c string")
+    dropping = [k for k, lf in enumerate(leaves(tree), start=1) if lf is None]
+    dropped = assign_leaves(df, tree, keep=["id"]).where(F.col("leaf").isin(dropping)).count()
+    assert tree_label(df, tree).count() + dropped == len(rows)
