@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import current_specs
 from leafline.plans.labeling import ModelStore, label_packs
 from leafline.plans.spec import CustomLeaf, FieldLeaf, ModelLeaf, leaves
@@ -54,3 +55,24 @@ def label_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     # themselves instead of another scan of the packed table.
     total = F.sum("rows").over(Window.partitionBy("dt", "model"))
     return counts.select("dt", "model", "outcome", "rows", (F.col("rows") / total).alias("share"))
+
+
+def model_leaf_drift(spark: SparkSession, base_dir: str, model: str = "age_group") -> DataFrame:
+    """Per day, how the model leaf of a model's current spec labels its rows.
+
+    One row per (dt, featureValue) among the records model leaves emit: rows,
+    share of the day's model-leaf records and mean confidence. A shift in these
+    shares or a falling confidence flags a drifting fallback model.
+    """
+    packs = read_table(spark, base_dir, "feature_packs")
+    store = ModelStore(spark, read_table(spark, base_dir, "model_catalog"), read_table(spark, base_dir, "ensemble_nodes"))
+    chosen, _ = current_specs(read_table(spark, base_dir, "rule_specs"), store.catalog)
+    spec = chosen[model]
+    model_leaves = [k for k, lf in enumerate(leaves(spec.rules), start=1) if isinstance(lf, ModelLeaf)]
+    labelled = label_packs(packs_of_model(packs, model), spec, store, keep=("id", "dt"))
+    scored = keep_rows(labelled, F.col("_emit") & F.col("_leaf").isin(model_leaves), ["dt", "featureValue", "confidenceScore"])
+    counts = scored.groupBy("dt", "featureValue").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.when(~F.isnan("confidenceScore"), F.col("confidenceScore"))).alias("mean_confidence")
+    )
+    total = F.sum("rows").over(Window.partitionBy("dt"))
+    return counts.select("dt", "featureValue", "rows", (F.col("rows") / total).alias("share"), "mean_confidence")
