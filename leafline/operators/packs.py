@@ -371,7 +371,7 @@ RISK_UNPACKED_SQL = """
 WITH p AS (
   SELECT id, dt, string_split(features_str, '_') AS s FROM feature_packs
   WHERE model = 'risk_score' AND features_str IS NOT NULL AND len(string_split(features_str, '_')) = 20)
-SELECT id, dt, CAST(nullif(s[1], '') AS DOUBLE) AS pay_fail_cnt_3m, CAST(nullif(s[2], '') AS DOUBLE) AS loan_app_cnt_180d, CAST(nullif(s[3], '') AS DOUBLE) AS night_active_pct, CAST(nullif(s[4], '') AS DOUBLE) AS game_time_pct, CAST(nullif(s[5], '') AS DOUBLE) AS car_interest_pct, CAST(nullif(s[6], '') AS DOUBLE) AS parent_interest_pct, CAST(nullif(s[7], '') AS DOUBLE) AS house_interest_180d_pct, CAST(nullif(s[8], '') AS DOUBLE) AS skill_level, CAST(nullif(s[9], '') AS DOUBLE) AS life_service_pct, CAST(nullif(s[10], '') AS DOUBLE) AS other_finance_180d_pct, CAST(nullif(s[11], '') AS DOUBLE) AS insurance_pct, CAST(nullif(s[12], '') AS DOUBLE) AS transit_pct, CAST(nullif(s[13], '') AS DOUBLE) AS prev_overdue_7d, CAST(nullif(s[14], '') AS DOUBLE) AS house_interest_now_pct, CAST(nullif(s[15], '') AS DOUBLE) AS dpd_days_this_month, CAST(nullif(s[16], '') AS DOUBLE) AS high_risk_all_pct, CAST(nullif(s[17], '') AS DOUBLE) AS study_work_pct, CAST(nullif(s[18], '') AS DOUBLE) AS app_score, CAST(nullif(s[19], '') AS DOUBLE) AS withhold_fail_avg_3m, CAST(nullif(s[20], '') AS DOUBLE) AS house_level
+SELECT id, dt, TRY_CAST(nullif(s[1], '') AS DOUBLE) AS pay_fail_cnt_3m, TRY_CAST(nullif(s[2], '') AS DOUBLE) AS loan_app_cnt_180d, TRY_CAST(nullif(s[3], '') AS DOUBLE) AS night_active_pct, TRY_CAST(nullif(s[4], '') AS DOUBLE) AS game_time_pct, TRY_CAST(nullif(s[5], '') AS DOUBLE) AS car_interest_pct, TRY_CAST(nullif(s[6], '') AS DOUBLE) AS parent_interest_pct, TRY_CAST(nullif(s[7], '') AS DOUBLE) AS house_interest_180d_pct, TRY_CAST(nullif(s[8], '') AS DOUBLE) AS skill_level, TRY_CAST(nullif(s[9], '') AS DOUBLE) AS life_service_pct, TRY_CAST(nullif(s[10], '') AS DOUBLE) AS other_finance_180d_pct, TRY_CAST(nullif(s[11], '') AS DOUBLE) AS insurance_pct, TRY_CAST(nullif(s[12], '') AS DOUBLE) AS transit_pct, TRY_CAST(nullif(s[13], '') AS DOUBLE) AS prev_overdue_7d, TRY_CAST(nullif(s[14], '') AS DOUBLE) AS house_interest_now_pct, TRY_CAST(nullif(s[15], '') AS DOUBLE) AS dpd_days_this_month, TRY_CAST(nullif(s[16], '') AS DOUBLE) AS high_risk_all_pct, TRY_CAST(nullif(s[17], '') AS DOUBLE) AS study_work_pct, TRY_CAST(nullif(s[18], '') AS DOUBLE) AS app_score, TRY_CAST(nullif(s[19], '') AS DOUBLE) AS withhold_fail_avg_3m, TRY_CAST(nullif(s[20], '') AS DOUBLE) AS house_level
 FROM p
 WHERE len(list_filter(s, lambda x: x <> '' AND NOT regexp_full_match(x, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))) = 0
 """
