@@ -192,6 +192,55 @@ def backfill(
     return ran
 
 
+def relabel_days(
+    spark: SparkSession,
+    spec: Spec,
+    packs: DataFrame,
+    store: ModelStore | None,
+    label_table: str,
+    days: list[str],
+    quarantine_table: str | None = None,
+) -> None:
+    """Label several days of the spec's model in one pass and replace each day's partition.
+
+    The days are read, labelled and scored together into a staging folder
+    partitioned by day (records and bad rows only); each partition is then
+    replaced from its small staged slice with a static-partition overwrite,
+    so partitions that were not asked for can never be touched. Specs with custom leaves are run day
+    by day, since a custom leaf reads its own rows.
+    """
+    days = sorted(set(days))
+    if not days:
+        return
+    if any(isinstance(lf, CustomLeaf) for lf in leaves(spec.rules)):
+        for day in days:
+            run_label_job(spark, spec, packs, store, label_table, day, quarantine_table)
+        return
+    rows = packs.where((F.col("model") == F.lit(spec.model)) & F.col("dt").isin(days)).select(
+        "id", "features_str", "dt", "model"
+    )
+    labelled = label_packs(rows, spec, store, keep=("id", "dt"))
+    stage = fresh_dir(spark, f"relabel-stage-{spec.model}")
+    kept = keep_rows(
+        labelled.withColumn("features_str", F.when(F.col("reason").isNotNull(), F.col("features_str"))),
+        F.col("_emit") | F.col("reason").isNotNull(),
+        ["id", *LABEL_COLUMNS[1:], "features_str", "reason", "_emit", "dt"],
+    )
+    kept.write.partitionBy("dt").parquet(stage)
+    try:
+        staged = spark.read.schema(
+            "id string, featureValue string, confidenceScore double, source string, features_str string, "
+            "reason string, _emit boolean, dt string"
+        ).parquet(stage)
+        for day in days:
+            part = staged.where(F.col("dt") == day)
+            if quarantine_table is not None:
+                overwrite_partition(spark, quarantined(part), quarantine_table, day, spec.model)
+            overwrite_partition(spark, records_of(part), label_table, day, spec.model)
+    finally:
+        remove_own_folder(spark, stage)
+
+
 def late_partitions(packs: DataFrame) -> DataFrame:
     """(dt, model) partitions that received rows at or after 00:00 UTC two days after their day."""
     return packs.where(is_late()).select("dt", "model").distinct()
@@ -208,18 +257,21 @@ def relabel_late_partitions(
 ) -> list[tuple[str, str]]:
     """Relabel exactly the partitions with late rows, each by its model's current spec.
 
-    The partition list is small (one row per day and model) and is collected
-    to drive one job per partition. Returns the partitions relabelled.
+    The partition list (one row per day and model with late rows) is small and
+    is collected; the late days of each model are then labelled in one pass
+    (see :func:`relabel_days`). Returns the partitions relabelled.
     """
     store = ModelStore(spark, catalog, nodes)
     chosen, _ = current_specs(specs, store.catalog)
     todo = sorted((r.dt, r.model) for r in late_partitions(packs).collect())
     done = []
-    for dt, model in todo:
+    for model in sorted({m for _, m in todo}):
         if model not in chosen:
+            log.warning("model %s has late rows but no valid spec", model)
             continue
-        run_label_job(spark, chosen[model], packs, store, label_table, dt, quarantine_table)
-        done.append((dt, model))
+        days = [d for d, m in todo if m == model]
+        relabel_days(spark, chosen[model], packs, store, label_table, days, quarantine_table)
+        done += [(d, model) for d in days]
     return done
 
 

@@ -116,3 +116,25 @@ def test_preview_is_a_bounded_sample(spark):
     full = sorted(map(tuple, records.collect()))
     preview = sorted(map(tuple, jobs.preview_labels(records, 3).collect()))
     assert len(preview) == 3 and all(r in full for r in preview)
+
+
+def test_relabel_days_equals_one_job_per_day(spark):
+    spec = parse_spec("demo_v1", SPEC, {"tiny": "xgboost"})
+    st = store(spark)
+    per_day, q1 = tables(spark)
+    together, q2 = tables(spark)
+    # A day with no packs at all: its old partition must be emptied.
+    old = spark.createDataFrame([("old", "9", 0.1, "a")], "id string, featureValue string, confidenceScore double, source string")
+    from leafline.sources.label_store import overwrite_partition
+
+    for t in (per_day, together):
+        overwrite_partition(spark, old, t, "20260305", "demo")
+        overwrite_partition(spark, old, t, "20260309", "other")
+    for day in ["20260301", "20260302", "20260305"]:
+        jobs.run_label_job(spark, spec, packs_df(spark), st, per_day, day, q1)
+    jobs.relabel_days(spark, spec, packs_df(spark), st, together, ["20260302", "20260301", "20260305"], q2)
+    rows = lambda t: sorted(map(tuple, spark.table(t).collect()), key=repr)
+    assert rows(per_day) == rows(together)
+    assert rows(q1) == rows(q2)
+    assert read_partition(spark, together, "20260305", "demo").count() == 0
+    assert read_partition(spark, together, "20260309", "other").count() == 1
