@@ -8,6 +8,8 @@ map-side, so a popular app is one partial row per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -185,11 +187,12 @@ def sql_label_functions(spark: SparkSession, base_dir: str, key_hex: str = "0001
     """Multi-hot encoding and id encryption called from SQL text."""
     register_label_functions(spark, key_hex)
     entries, delimiter = vocabulary(spark, base_dir)
-    sources(spark, base_dir).createOrReplaceTempView("age_sources")
+    view = f"age_sources_{uuid.uuid4().hex}"
+    sources(spark, base_dir).createOrReplaceTempView(view)
     return spark.sql(
         "SELECT userid, multi_hot(app_list, :vocab, '|') AS multi_hot, "
-        "id_codec(CAST(userid AS STRING), 'encode') AS id_cipher FROM age_sources",
-        args={"vocab": delimiter.join(entries)},
+        "id_codec(CAST(userid AS STRING), 'encode') AS id_cipher FROM IDENTIFIER(:view)",
+        args={"vocab": delimiter.join(entries), "view": view},
     )
 
 
