@@ -72,3 +72,14 @@ def test_query_matches_reference_sql(spark, data_dir, name, sf):
     got = Counter(tuple(norm(x) for x in r) for r in df.collect())
     want = Counter(tuple(norm(x) for x in r) for r in ref)
     assert got == want
+
+
+def test_lateness_does_not_depend_on_the_session_time_zone(spark, data_dir):
+    sf_dir = os.path.join(data_dir, "sf0.01")
+    utc = sorted(map(tuple, packs.late_partition_rerun_list(spark, sf_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(map(tuple, packs.late_partition_rerun_list(spark, sf_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
