@@ -19,6 +19,7 @@ def test_known_answer(spark):
 
 
 def test_round_trip_and_determinism(spark):
+    # Ids made up for the test.
     texts = ["10000000155458", "", "0", "ünïcødé 助手", None, "10000000155458"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", encrypt_deterministic("t", KEY).alias("c")).select(

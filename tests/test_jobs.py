@@ -42,6 +42,7 @@ def store(spark):
     return ModelStore(spark, catalog, nodes)
 
 
+# Packed rows made up for the test, some deliberately malformed.
 PACKS = [
     ("p1", "1_x_", "20260301"),                 # field leaf
     ("p2", "_x_[[-1,2],[0,0.1]]", "20260301"),  # model leaf, class "7.0"

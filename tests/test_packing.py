@@ -6,6 +6,7 @@ from leafline.functions.packing import holds_delimiter, is_decimal, pack, unpack
 
 
 def test_unpack_keeps_trailing_empty_fields(spark):
+    # Packed rows made up for the test.
     df = spark.createDataFrame([("u1", "a__c_"), ("u2", "a_b"), ("u3", None), ("u4", " 3.0_null__x")], "id string, features_str string")
     rows = {r.id: tuple(r)[1:] for r in unpack(df, ["w", "x", "y", "z"]).collect()}
     assert rows == {"u1": ("a", None, "c", None), "u4": (" 3.0", "null", None, "x")}

@@ -21,6 +21,7 @@ def land(spark, folder, name, rows):
 
 
 def test_restart_resumes_without_loss_or_repeats(spark):
+    # Packed rows made up for the test, two of them deliberately malformed.
     spec = parse_spec("demo_v1", SPEC)
     root = fresh_dir(spark, "stream-test")
     landing, sink, ckpt, bad = (f"{root}/{x}" for x in ("landing", "labels", "checkpoint", "quarantine"))

@@ -44,6 +44,7 @@ def py_sparse(text):
     return out
 
 
+# Vector texts made up for the test, many of them deliberately malformed.
 CASES = [
     "[[-1,4],[1,1],[1,7],[3.9,2]]",
     "[[-1,3]]",
