@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leafline import LABEL_COLUMNS
 from leafline.operators.packs import is_late
 from leafline.operators.rows import keep_rows
-from leafline.plans.catalog import current_specs, load_catalog
+from leafline.plans.catalog import current_specs, load_catalog, load_spec
 from leafline.plans.labeling import (
     ModelStore,
     custom_leaf_records,
@@ -33,7 +33,7 @@ from leafline.plans.labeling import (
 from leafline.functions.packing import unpack
 from leafline.plans.spec import CustomLeaf, Spec, leaves
 from leafline.sources.label_store import overwrite_partition
-from leafline.sources.tables import scan_partition
+from leafline.sources.tables import read_table, scan_partition, wide_source
 from leafline.workspace import fresh_dir, remove_own_folder
 
 
@@ -297,7 +297,8 @@ def label_wide_rows(rows: DataFrame, spec: Spec, store: ModelStore | None) -> Da
     return union_all(parts)
 
 
-def load_current_spec(spark: SparkSession, specs: DataFrame, catalog: DataFrame, model: str) -> Spec:
+def load_current_spec(specs: DataFrame, catalog: DataFrame, model: str) -> Spec:
+    """The spec a model runs now (its latest valid one); raise when it has none."""
     chosen, skipped = current_specs(specs, load_catalog(catalog))
     if model not in chosen:
         raise ValueError(f"model {model!r} has no valid spec: {skipped.get(model)}")
@@ -310,9 +311,6 @@ def wide_source_labels(spark: SparkSession, base_dir: str, spec_name: str = "age
     The table is a custom source: its key becomes text ``id`` and its columns
     are used as they are, with no unpacking. Nothing is written.
     """
-    from leafline.plans.catalog import load_spec
-    from leafline.sources.tables import read_table, wide_source
-
     store = ModelStore(spark, read_table(spark, base_dir, "model_catalog"), read_table(spark, base_dir, "ensemble_nodes"))
     spec = load_spec(read_table(spark, base_dir, "rule_specs"), spec_name, store.catalog)
     rows = wide_source(read_table(spark, base_dir, "age_sources"), "userid", spec.fields)
