@@ -56,3 +56,20 @@ def test_missing_and_null_children_drop():
                        "rules": {"rule": "a != null", "left": {"rule": "GeneralRule, a, 1"}, "right": None}})
     s = parse_spec("x", spec, CATALOG)
     assert leaves(s.rules) == [FieldLeaf("a", 1.0), None]
+
+
+def test_stored_specs(spark, data_dir):
+    import os
+
+    from leafline.plans.catalog import current_specs, load_catalog, spec_validation
+
+    base = os.path.join(data_dir, "sf0.01")
+    report = {r.spec_name: (r.is_valid, r.problems) for r in spec_validation(spark, base).collect()}
+    valid = {name for name, (ok, _) in report.items() if ok}
+    assert {"age_group_v3", "marital_status_v2", "income_level_v1", "risk_score_v7"} <= valid
+    assert all(not problems for ok, problems in report.values() if ok)
+    invalid = {name: problems for name, (ok, problems) in report.items() if not ok}
+    assert invalid and all(len(p) >= 1 for p in invalid.values())
+    catalog = load_catalog(spark.read.parquet(f"{base}/model_catalog.parquet"))
+    chosen, _ = current_specs(spark.read.parquet(f"{base}/rule_specs.parquet"), catalog)
+    assert chosen["age_group"].name == "age_group_v3"
