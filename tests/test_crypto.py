@@ -63,3 +63,15 @@ def test_label_ids_round_trip(spark, data_dir):
     ).collect()
     assert sorted((r.back for r in gcm), key=repr) == ids
     assert len({r.id_cipher for r in gcm if r.id_cipher is not None}) == sum(r.id_cipher is not None for r in gcm)
+
+
+def test_sql_id_codec(spark):
+    from leafline.operators.apps import register_label_functions
+
+    register_label_functions(spark, KEY)
+    row = spark.sql("SELECT id_codec('abc', 'encode') AS c, id_codec(id_codec('abc', 'encode'), 'decode') AS p").first()
+    assert row.p == "abc" and row.c == row.c.upper()
+    with pytest.raises(Exception):
+        spark.sql("SELECT id_codec('abc', 'other')").collect()
+    with pytest.raises(Exception):
+        spark.sql("SELECT id_codec('zz', 'decode')").collect()

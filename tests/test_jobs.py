@@ -139,3 +139,25 @@ def test_relabel_days_equals_one_job_per_day(spark):
     assert rows(q1) == rows(q2)
     assert read_partition(spark, together, "20260305", "demo").count() == 0
     assert read_partition(spark, together, "20260309", "other").count() == 1
+
+
+def test_small_dense_ensembles_are_inlined(spark):
+    """A dense-vector model leaf with few trees runs without a Python stage."""
+    dense_spec = parse_spec("dense_v1", SPEC, {"tiny": "xgboost"})
+    nodes = spark.createDataFrame([
+        ("tiny", 0, 0, 0, 0, 0.5, 1, 2, 2, None),
+        ("tiny", 0, 0, 1, None, None, None, None, None, 2.0),
+        ("tiny", 0, 0, 2, None, None, None, None, None, -2.0),
+    ], NODES)
+    catalog = spark.createDataFrame([("tiny", "xgboost", ["7.0", "8.0"], 2, False, 0.0, None, None)], CATALOG)
+    st = ModelStore(spark, catalog, nodes)
+    packs = spark.createDataFrame(
+        [("d1", "_x_[0.1,3]", "20260301", "demo"), ("d2", "_x_[0.9,3]", "20260301", "demo"), ("d3", "_x_[1]", "20260301", "demo")],
+        "id string, features_str string, dt string, model string",
+    )
+    records = jobs.day_records(packs, dense_spec, st, "20260301")
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
+    got = sorted((r.id, r.featureValue, round(r.confidenceScore, 6)) for r in records.collect())
+    p = round(1 / (1 + math.exp(-2.0)), 6)
+    assert got == [("d1", "7.0", p), ("d2", "8.0", p)]
