@@ -273,6 +273,7 @@ def agree(a: Column | str, b: Column | str) -> Column:
 
 
 def any_of(*conds: Column) -> Column:
+    """True when any of the (never-null) conditions holds."""
     out = conds[0]
     for c in conds[1:]:
         out = out | c

@@ -27,7 +27,10 @@ from leafline.plans.catalog import collect_bounded
 from leafline.sources.tables import read_table
 
 APP_VOCABULARY = "app_v1"
-MAX_VOCABULARY_CHARS = 10_000_000
+# A vocabulary is inlined into the plan and each token is looked up by a scan
+# of it, so it must stay a configuration-sized list.
+MAX_VOCABULARY_CHARS = 1_000_000
+MAX_VOCABULARY_ENTRIES = 50_000
 
 
 def vocabulary(spark: SparkSession, base_dir: str, name: str = APP_VOCABULARY) -> tuple[list[str], str]:
@@ -40,12 +43,14 @@ def vocabulary(spark: SparkSession, base_dir: str, name: str = APP_VOCABULARY) -
     if not rows:
         raise KeyError(f"no vocabulary named {name!r}")
     tokens, delimiter = rows[0].tokens, rows[0].delimiter
-    if len(tokens) > MAX_VOCABULARY_CHARS:
+    entries = tokens.split(delimiter)
+    if len(tokens) > MAX_VOCABULARY_CHARS or len(entries) > MAX_VOCABULARY_ENTRIES:
         raise ValueError(f"vocabulary {name!r} is too large to inline")
-    return tokens.split(delimiter), delimiter
+    return entries, delimiter
 
 
 def sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide age source table under ``base_dir``."""
     return read_table(spark, base_dir, "age_sources")
 
 
@@ -197,10 +202,12 @@ def sql_label_functions(spark: SparkSession, base_dir: str, key_hex: str = "0001
 
 
 def encrypt_ids(df: DataFrame, column: str, key_hex: str) -> DataFrame:
+    """Replace ``column`` with its deterministic AES ciphertext (joinable across tables)."""
     return df.withColumn(column, encrypt_deterministic(column, key_hex))
 
 
 def decrypt_ids(df: DataFrame, column: str, key_hex: str) -> DataFrame:
+    """Replace ``column``, ciphertext of :func:`encrypt_ids`, with the original text."""
     return df.withColumn(column, decrypt_deterministic(column, key_hex))
 
 

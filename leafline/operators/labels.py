@@ -25,10 +25,12 @@ DEMO_KEY_HEX = "000102030405060708090a0b0c0d0e0f"
 
 
 def labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The label table under ``base_dir``."""
     return read_table(spark, base_dir, "label_store")
 
 
 def finite_confidence() -> F.Column:
+    """Confidence with NaN (the marker of probability records) read as missing."""
     return F.when(~F.isnan("confidenceScore"), F.col("confidenceScore"))
 
 

@@ -27,6 +27,7 @@ MARITAL_VALUES = ("married", "single", "divorced", "widowed")
 
 
 def packs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The packed feature table under ``base_dir``."""
     return read_table(spark, base_dir, "feature_packs")
 
 
