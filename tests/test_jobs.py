@@ -161,3 +161,25 @@ def test_small_dense_ensembles_are_inlined(spark):
     got = sorted((r.id, r.featureValue, round(r.confidenceScore, 6)) for r in records.collect())
     p = round(1 / (1 + math.exp(-2.0)), 6)
     assert got == [("d1", "7.0", p), ("d2", "8.0", p)]
+
+
+def test_partitioned_packs_give_the_same_labels(spark, data_dir):
+    """Packs stored partitioned by day and model (the usual upstream layout)
+    label exactly like the flat table, and the scan reads one partition."""
+    import os
+
+    from leafline.plans.catalog import load_spec
+    from leafline.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    flat = read_table(spark, base, "feature_packs")
+    path = fresh_dir(spark, "packs")
+    flat.write.partitionBy("dt", "model").parquet(path)
+    parted = spark.read.parquet(path)
+    st = ModelStore(spark, read_table(spark, base, "model_catalog"), read_table(spark, base, "ensemble_nodes"))
+    spec = load_spec(read_table(spark, base, "rule_specs"), "age_group_v3", st.catalog)
+    a = jobs.day_records(flat, spec, st, "20260303")
+    b = jobs.day_records(parted, spec, st, "20260303")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    plan = b._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
