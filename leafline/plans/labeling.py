@@ -99,6 +99,8 @@ def label_rows(rows: DataFrame, spec: Spec, store: ModelStore | None, keep: tupl
     emitting leaf; see :func:`records_of`.
     """
     spark = rows.sparkSession
+    if store is None and any(isinstance(lf, ModelLeaf) for lf in leaves(spec.rules)):
+        raise ValueError(f"spec {spec.name!r} has model leaves; pass a ModelStore")
     staged = rows.select("*", leaf_number(spec.rules, field_types(rows)).alias("_leaf"))
     leaf = F.col("_leaf")
     value, conf, source, reason = {}, {}, {}, {}
