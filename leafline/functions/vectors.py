@@ -59,7 +59,9 @@ def multi_hot_array(tokens: Column | str, vocabulary: Column) -> Column:
 
     Work per row grows with the number of tokens, not the vocabulary: each
     token is looked up once, the distinct slots are sorted, and the runs of
-    zeros between them are filled in one pass.
+    zeros between them are filled in one pass. Pass the vocabulary as a
+    literal array (see :func:`vocabulary_slots`): a vocabulary computed from a
+    column would be re-evaluated for every token.
     """
     tokens = _col(tokens)
     slots = F.array_sort(

@@ -183,3 +183,16 @@ def test_partitioned_packs_give_the_same_labels(spark, data_dir):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     plan = b._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_label_day_is_one_scan_without_a_shuffle(spark):
+    from leafline.workspace import fresh_dir as new_dir
+
+    spec = parse_spec("demo_v1", SPEC, {"tiny": "xgboost"})
+    path = new_dir(spark, "packs")
+    packs_df(spark).write.parquet(path)
+    labelled = jobs.label_day(spark.read.parquet(path), spec, store(spark), "20260301")
+    plan = jobs.day_records(spark.read.parquet(path), spec, store(spark), "20260301", labelled)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
