@@ -83,3 +83,10 @@ def test_lateness_does_not_depend_on_the_session_time_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_latest_labels_with_hot_ids_split_off(spark, data_dir):
+    sf_dir = os.path.join(data_dir, "odd")
+    plain = Counter(tuple(norm(x) for x in r) for r in labels.latest_labels(spark, sf_dir).collect())
+    split = Counter(tuple(norm(x) for x in r) for r in labels.latest_labels(spark, sf_dir, hot_rows=2).collect())
+    assert plain == split and sum(plain.values()) > 0
