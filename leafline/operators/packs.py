@@ -212,7 +212,9 @@ def spend_category_index(spark: SparkSession, base_dir: str, max_categories: int
     dense = decode_spend_vectors(spark, base_dir).where("vector_ok").select("dense")
     pairs = dense.select(F.posexplode("dense").alias("slot", "value")).distinct()
     small = pairs.groupBy("slot").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_categories)
-    cat = pairs.join(small, "slot")
+    # One row per vector slot at most: broadcast it, so the distinct pairs of a
+    # slot with many values are never gathered on one task by a join on slot.
+    cat = pairs.join(F.broadcast(small), "slot")
     w = Window.partitionBy("slot")
     has_zero = F.max(F.when(F.col("value") == 0.0, 1).otherwise(0)).over(w)
     nonzero_rank = F.sum(F.when((F.col("value") != 0.0), 1).otherwise(0)).over(
