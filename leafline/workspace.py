@@ -1,7 +1,8 @@
 """Where jobs keep progress records and lineage-cutting copies.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``; a
-machine-local folder would vanish with the executor that wrote it.
+On a cluster this is the shared folder named by ``spark.checkpoint.dir``, or a
+folder of the warehouse where that is unset; a machine-local folder would vanish
+with the executor that wrote it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raise when none is configured."""
+    """The session's checkpoint folder, or else one in its warehouse, which is shared too."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return path.rstrip("/")
 
 
