@@ -26,6 +26,8 @@ MIN_BYTES = 160
 GEAR_BYTES = 16
 #: One position in so many is a boundary, on average (a power of two).
 BOUNDARY_SPACING = 16
+#: Bytes without a boundary that only a repeating pattern makes likely.
+LONG_GAP = 256
 #: A fixed random 16-bit number for each byte value.
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -40,9 +42,26 @@ def gear_hash(octets: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def cut_chunks(text: bytes, rolled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def boundaries(rolled: np.ndarray) -> np.ndarray:
+    """Positions where the hash before them is low.
+
+    A repeating pattern may hold no low hash at all. In long gaps the least hash
+    of the middle part counts as low, so such runs are cut once a period.
+    """
+    low = rolled < (1 << 16) // BOUNDARY_SPACING
+    low[:GEAR_BYTES] = False
+    found = np.flatnonzero(low)
+    edges = np.concatenate([[0], found, [len(rolled)]])
+    for k in np.flatnonzero(np.diff(edges) > LONG_GAP):
+        first, last = edges[k] + GEAR_BYTES, edges[k + 1]
+        third = (last - first) // 3
+        low[first:last] |= rolled[first:last] == rolled[first + third:last - third].min()
+    return np.flatnonzero(low) + 1
+
+
+def cut_chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the chunks of a text; its own start and end are boundaries too."""
-    inner = np.flatnonzero(rolled[GEAR_BYTES:] < (1 << 16) // BOUNDARY_SPACING) + GEAR_BYTES + 1
+    inner = boundaries(gear_hash(np.frombuffer(text, np.uint8)))
     edges = np.concatenate([[0], inner[inner < len(text)], [len(text)]])
     ends = np.searchsorted(edges, edges + MIN_BYTES)
     whole = ends < len(edges)
@@ -60,7 +79,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = texts[row].as_py()
                 if len(text) < MIN_BYTES:
                     continue
-                start, end = cut_chunks(text, gear_hash(np.frombuffer(text, np.uint8)))
+                start, end = cut_chunks(text)
                 digest = np.array([digest_of(text[a:b]) for a, b in zip(start.tolist(), end.tolist())], np.uint64)
                 first = np.zeros(len(digest), bool)
                 first[np.unique(digest, return_index=True)[1]] = True

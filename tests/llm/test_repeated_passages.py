@@ -29,5 +29,12 @@ def test_shared_passages_are_found_and_clean_rows_are_not(spark):
             assert len(part) >= r.MIN_BYTES and part[:r.MIN_BYTES] in held[x.first_doc_id].encode()
 
 
+def test_repeating_patterns_are_cut_too(spark):
+    words = ["de", "Whst", "inter", "longerword", "ab cd"]
+    rows = [(2 * k + side, f"{side} some{k} words{side} before " + f"{w} " * 150 + f"and {side} after{k}") for k, w in enumerate(words) for side in (0, 1)]
+    found = r.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id for x in found} == set(range(10))
+
+
 def test_no_documents(no_docs):
     assert r.repeated_passages(no_docs).count() == 0
