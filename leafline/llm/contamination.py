@@ -27,7 +27,8 @@ def words_of(text: Column | str) -> Column:
     """Runs of ASCII letters and digits and all other non-ASCII characters, with A-Z in lower case; null gives none."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lower, F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), F.lit(1))
+    # Splitting at the ASCII characters between words is several times faster than matching the words.
+    return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def item_words(items: DataFrame) -> DataFrame:
