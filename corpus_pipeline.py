@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.llm import contamination, packing, quality, secret_ledger, simhash
 from leafline.llm.frames import own_column, staged
+from leafline.operators.rows import keep_rows
 from leafline.sources.tables import read_table
 from leafline.workspace import fresh_dir
 
@@ -14,7 +15,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     verdict = own_column("quality")
     judged = quality.judged(docs, quality.trusted_ids(spark, base_dir), verdict)
-    return judged.where(f"{verdict}.kept").select(*docs.columns)
+    return keep_rows(judged, f"{verdict}.kept", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
