@@ -4,7 +4,8 @@ A passage is a window of 13 consecutive words of a benchmark item. The index
 stores where training texts hold the rarest words of each window. Shifting each
 posting by its word's place in the item gives the alignment of text and item that
 it speaks for; alignments on which the rare words of a window agree are compared
-word by word. Frequent words are never indexed unless a window has no others.
+word by word. Items whose rare words lie close to such an alignment, without a
+whole window that is equal, are near matches. Frequent words are never indexed unless a window has no others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from leafline.sources.tables import read_table
 WINDOW_WORDS = 13
 #: Rarest words of a window that have to agree before its text is compared.
 RARE_WORDS = 2
+#: Words by which rare words may drift from their places in an item and still be near.
+NEAR_WORDS = 8
 #: A document is contaminated when at least one word in so many is part of a passage.
 CONTAMINATED_SHARE = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,18 +62,38 @@ def build_index(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return staged(words.join(terms, "term").select("term", "blob", "position").distinct(), "word-index")
 
 
-def _alignments(index: DataFrame, rare: DataFrame, items: DataFrame) -> DataFrame:
+def _shifted(index: DataFrame, rare: DataFrame) -> DataFrame:
+    """Postings of an item's rare words, moved back by their places in the item."""
+    return index.join(rare, "term").select("blob", "item", "place", (F.col("position") - F.col("place")).alias("shift"))
+
+
+def near_matches(shifted: DataFrame, rare: DataFrame) -> DataFrame:
+    """``blob, item`` where at least half of an item's rare words, and two, stand within NEAR_WORDS of one alignment.
+
+    Shifts fall into two rows of overlapping bands, so any two that are close share a band.
+    """
+    bands = F.array(*[F.floor((F.col("shift") + k * NEAR_WORDS) / (2 * NEAR_WORDS)) * 2 + k for k in (0, 1)])
+    met = shifted.select("blob", "item", "place", F.explode(bands).alias("band")).groupBy("blob", "item", "band").agg(F.size(F.collect_set("place")).alias("met"))
+    wanted = rare.groupBy("item").agg(F.count_distinct("place").alias("wanted"))
+    return met.join(wanted, "item").where((F.col("met") >= 2) & (2 * F.col("met") >= F.col("wanted"))).select("blob", "item").distinct()
+
+
+def _alignments(shifted: DataFrame, items: DataFrame) -> DataFrame:
     """``blob, item, shift`` where enough rare words of an item stand in the same relation in a text."""
-    shifted = index.join(rare, "term").select("blob", "item", (F.col("position") - F.col("place")).alias("shift"))
     agreed = shifted.groupBy("blob", "item", "shift").agg(F.count("*").alias("n")).join(items.select("item", "width"), "item")
     return agreed.where(F.col("n") >= F.least(F.lit(RARE_WORDS), F.col("width"))).select("blob", "item", "shift")
 
 
-def find_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """``blob, item, starts, width``: where whole windows of an item occur in a text, by word position."""
+def find_passages(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exact and near matches of items in texts.
+
+    The first frame, ``blob, item, starts, width``, says where whole windows of an item occur, by word
+    position; the second is that of :func:`near_matches`, which includes most of the exact ones.
+    """
     rare = staged(rare_words(items, texts), "rare-words")
     index = build_index(texts, staged(rare.select("term").distinct(), "rare-terms"))
-    aligned = staged(_alignments(index, rare, items), "alignments")
+    shifted = _shifted(index, rare)
+    aligned = staged(_alignments(shifted, items), "alignments")
     hit = staged(aligned.select("blob").distinct(), "hit-texts")
     held = texts.select(content_key("text").alias("blob"), "text").join(hit, "blob", "left_semi").dropDuplicates(["blob"])
     pairs = held.select("blob", words_of("text").alias("held")).join(aligned, "blob")
@@ -82,20 +105,24 @@ def find_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
     starts = F.when(last >= F.col("first"), F.sequence("first", last)).otherwise(F.array().cast("array<int>"))
     same = F.filter("starts", lambda s: F.slice("part", s - F.col("first") + 1, F.col("width")) == F.slice("words", s + 1, F.col("width")))
     found = both.withColumn("starts", starts).withColumn("starts", same).where(F.size("starts") > 0)
-    return found.select("blob", "item", F.transform("starts", lambda s: s + F.col("shift")).alias("starts"), "width")
+    exact = found.select("blob", "item", F.transform("starts", lambda s: s + F.col("shift")).alias("starts"), "width")
+    return exact, near_matches(shifted, rare)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each row of ``docs`` (``doc_id, text``) comes from ``benchmark`` (``item_id, text``).
 
     Gives ``doc_id, n_words, n_hit`` (words inside passages), ``n_items`` and
-    ``items`` (ids of the items they come from, as sorted text) and ``contaminated``.
+    ``items`` (ids of the items they come from, as sorted text), ``n_near`` (further
+    item texts that nearly match) and ``contaminated``, which near matches do not affect.
     Null texts have no words. Items without an id count for ``n_hit`` only;
     copies of a text share one search.
     """
     texts = docs.select("text")
     items = staged(item_words(benchmark), "benchmark-items")
-    found = staged(find_passages(texts, items), "passages")
+    exact, near = find_passages(texts, items)
+    found = staged(exact, "passages")
+    close = near.join(found.select("blob", "item").distinct(), ["blob", "item"], "left_anti").groupBy("blob").agg(F.count("*").alias("n_near"))
     names = benchmark.select(content_key(F.array_join(words_of("text"), " ")).alias("item"), F.col("item_id").cast("string").alias("item_id")).distinct()
     named = found.select("blob", "item").distinct().join(names, "item").groupBy("blob").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     spans = found.select("blob", F.explode("starts").alias("start"), "width").groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", "width"))).alias("spans"))
@@ -103,12 +130,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     union = F.aggregate("spans", begin, lambda a, s: F.struct(
         F.greatest(a["end"], s["start"] + s["width"]).alias("end"),
         (a["n"] + F.greatest(F.lit(0), s["start"] + s["width"] - F.greatest(a["end"], s["start"]))).alias("n")), lambda a: a["n"])
-    hits = staged(spans.select("blob", union.alias("n_hit")).join(named, "blob", "left"), "contaminated-texts")
+    hits = staged(spans.select("blob", union.alias("n_hit")).join(named, "blob", "left").join(close, "blob", "full"), "contaminated-texts")
     rows = docs.select("doc_id", content_key("text").alias("blob"), F.size(words_of("text")).cast("long").alias("n_words")).join(hits, "blob", "left")
     rows = rows.withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
     return rows.select(
         "doc_id", "n_words", "n_hit", F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
         ((F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
@@ -121,4 +149,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark overlap of every document."""
     found = contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")

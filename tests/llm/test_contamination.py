@@ -38,6 +38,18 @@ def test_matches_a_plain_search(spark, docs, texts):
         assert r.n_items == len(r["items"])
 
 
+def test_near_matches_are_counted_apart(spark):
+    item = [f"w{k}" for k in range(40)]
+    changed = ["other" if k % 6 == 5 else w for k, w in enumerate(item)]
+    apart = [x for w in item for x in (w, *["gap"] * 30)]
+    # The words missing from the changed texts are the most frequent ones elsewhere, so they are not the rare ones.
+    rows = [(1, " ".join(changed)), (2, " ".join(item)), (3, " ".join(apart)), (4, "w1 w2"), (5, None), (6, "x y " + " ".join(changed[:20] + ["and"] + changed[20:])),
+            (8, " ".join(item[5::6] * 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = c.contamination(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_items, r.n_near) for r in got} == {1: (0, 1), 2: (1, 0), 3: (0, 0), 4: (0, 0), 5: (0, 0), 6: (0, 1), 8: (0, 0)}
+
+
 def test_filter_keeps_clean_rows(spark, docs, no_docs):
     benchmark = spark.createDataFrame([(1, "no such passage here")], "item_id long, text string")
     assert c.drop_contaminated(docs, benchmark).count() == docs.count()
