@@ -61,6 +61,8 @@ def densify_batch(parsed: pa.Array) -> pa.Array:
     valid, sizes, rows, slots, values = sparse_entries(parsed)
     offsets = np.zeros(len(sizes) + 1, dtype=np.int64)
     np.cumsum(sizes, out=offsets[1:])
+    if offsets[-1] > np.iinfo(np.int32).max:
+        raise ValueError(f"vectors of one batch declare {offsets[-1]} slots; lower spark.sql.execution.arrow.maxRecordsPerBatch or drop such rows")
     out = np.zeros(int(offsets[-1]))
     out[offsets[rows] + slots] = values
     return pa.ListArray.from_arrays(

@@ -272,26 +272,6 @@ def agree(a: Column | str, b: Column | str) -> Column:
     return F.coalesce(a == b, F.lit(False))
 
 
-def any_of(*conds: Column) -> Column:
-    """True when any of the (never-null) conditions holds."""
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def numeric_value(text: Column) -> Column:
-    """Text read as a decimal number, or null when it is not one (never fails)."""
-    from leafline.functions.packing import is_decimal
-
-    return F.when(is_decimal(text), text.try_cast("double"))
-
-
-def agree_numeric(a: Column, b: Column) -> Column:
-    """Equality by numeric value across text forms: ``"3"`` agrees with ``"3.0"``."""
-    return F.coalesce(a.try_cast("decimal(38,18)") == b.try_cast("decimal(38,18)"), F.lit(False))
-
-
 def check_condition(expr: Expr, schema: set[str]) -> list[str]:
     """Problems that make a condition unfit for a job spec.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_PATTERN = r"^([0-9A-Fa-f]{2})*$"
+HEX_PATTERN = r"\A([0-9A-Fa-f]{2})*\z"
 
 
 def _key(key_hex: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DELIMITER = "_"
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def split_packed(packed: Column | str) -> Column:
@@ -23,11 +23,6 @@ def split_packed(packed: Column | str) -> Column:
     return F.split(F.col(packed) if isinstance(packed, str) else packed, DELIMITER, -1)
 
 
-def part_count(packed: Column | str) -> Column:
-    """Number of ``_``-separated parts; null when the packed text is null."""
-    return F.size(split_packed(packed))
-
-
 def empty_to_null(value: Column) -> Column:
     """An empty part means null; spaces and the text ``null`` stay values."""
     return F.nullif(value, F.lit(""))

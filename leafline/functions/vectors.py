@@ -107,9 +107,24 @@ def _truncate(x: Column) -> Column:
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
 
 
+#: Characters of a JSON array of numbers or of arrays of numbers.
+ARRAY_TEXT = r"\A[-+0-9.eE,\[\] \t\r\n]*\z"
+
+
+def _parse_array(text: Column | str, schema: str) -> Column:
+    """Text that is one JSON array as a whole, else null.
+
+    Spark's reader stops after the first complete value; as a field of an
+    object, an array with anything after it no longer parses.
+    """
+    text = _col(text)
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.when(text.rlike(ARRAY_TEXT), F.from_json(wrapped, f"v {schema}")["v"])
+
+
 def parse_sparse(text: Column | str) -> Column:
     """Parse sparse vector text into ``array<array<double>>`` (null if not JSON)."""
-    return F.from_json(_col(text), SPARSE_SCHEMA)
+    return _parse_array(text, SPARSE_SCHEMA)
 
 
 def sparse_size(parsed: Column) -> Column:
@@ -117,8 +132,8 @@ def sparse_size(parsed: Column) -> Column:
     return F.get(F.get(parsed, 0), 1)
 
 
-def sparse_checks(text: Column, parsed: Column) -> Column:
-    """Validity of sparse text given its parsed form (see :func:`sparse_is_valid`).
+def sparse_checks(parsed: Column) -> Column:
+    """Validity of sparse text by its parsed form (see :func:`sparse_is_valid`).
 
     The lambdas read only their own element: an outer column referenced inside
     a lambda may be inlined there by the optimizer and recomputed per element.
@@ -139,7 +154,6 @@ def sparse_checks(text: Column, parsed: Column) -> Column:
     largest_index = F.array_max(F.transform(pairs, lambda p: F.get(p, 0)))
     ok = (
         parsed.isNotNull()
-        & F.rtrim(text).endswith("]")
         & (F.size(parsed) >= 1)
         & header.isNotNull()
         & (F.size(header) == 2)
@@ -147,7 +161,6 @@ def sparse_checks(text: Column, parsed: Column) -> Column:
         & size.isNotNull()
         & ~F.isnan(size)
         & (size >= 0)
-        & (size < F.lit(2147483632.0))
         & (F.floor(size) == size)
         & F.forall(pairs, pair_ok)
         & F.coalesce(largest_index < size, F.lit(True))
@@ -167,8 +180,7 @@ def sparse_is_valid(text: Column | str) -> Column:
     This form parses the text inside the expression; on DataFrames prefer
     :func:`with_sparse_vector`, which parses each value once.
     """
-    text = _col(text)
-    return sparse_checks(text, parse_sparse(text))
+    return sparse_checks(parse_sparse(text))
 
 
 def sparse_to_dense(parsed: Column) -> Column:
@@ -210,13 +222,13 @@ def decode_sparse(text: Column | str) -> Column:
 
 
 def parse_dense(text: Column | str) -> Column:
-    return F.from_json(_col(text), DENSE_SCHEMA)
+    """Parse dense vector text into ``array<double>`` (null if not JSON)."""
+    return _parse_array(text, DENSE_SCHEMA)
 
 
-def dense_checks(text: Column, parsed: Column, length: int) -> Column:
+def dense_checks(parsed: Column, length: int) -> Column:
     ok = (
         parsed.isNotNull()
-        & F.rtrim(text).endswith("]")
         & (F.size(parsed) == length)
         & F.forall(parsed, lambda x: x.isNotNull())
     )
@@ -225,8 +237,7 @@ def dense_checks(text: Column, parsed: Column, length: int) -> Column:
 
 def dense_is_valid(text: Column | str, length: int) -> Column:
     """True when text is a JSON array of exactly ``length`` numbers; never null."""
-    text = _col(text)
-    return dense_checks(text, parse_dense(text), length)
+    return dense_checks(parse_dense(text), length)
 
 
 def decode_dense(text: Column | str, length: int) -> Column:
@@ -258,7 +269,7 @@ def with_sparse_vector(
     tmp = f"_{text}_parsed"
     parsed = parse_sparse(text) if where is None else F.when(where, parse_sparse(text))
     staged = df.withColumn(tmp, parsed)
-    out = staged.withColumn(ok, sparse_checks(F.col(text), F.col(tmp)))
+    out = staged.withColumn(ok, sparse_checks(F.col(tmp)))
     valid_pairs = F.when(F.col(ok), F.col(tmp))
     if dense is not None:
         out = out.withColumn(dense, dense_from_pairs(valid_pairs))
@@ -275,7 +286,7 @@ def with_dense_vector(
     parsed = parse_dense(text) if where is None else F.when(where, parse_dense(text))
     staged = df.withColumn(tmp, parsed)
     return (
-        staged.withColumn(ok, dense_checks(F.col(text), F.col(tmp), length))
+        staged.withColumn(ok, dense_checks(F.col(tmp), length))
         .withColumn(dense, F.when(F.col(ok), F.col(tmp)))
         .drop(tmp)
     )

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.crypto import decrypt_deterministic, encrypt_deterministic
+from leafline.functions.crypto import encrypt_deterministic
 from leafline.functions.vectors import (
     encode_sparse,
     literal_split,
@@ -25,6 +25,7 @@ from leafline.functions.vectors import (
 from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import collect_bounded
 from leafline.sources.tables import read_table
+from leafline.workspace import fresh_dir
 
 APP_VOCABULARY = "app_v1"
 # A vocabulary is inlined into the plan and each token is looked up by a scan
@@ -135,8 +136,8 @@ def source_confidence_estimate(spark: SparkSession, base_dir: str, trusted: str
 def age_label_index(spark: SparkSession, base_dir: str, column: str = "jr_age") -> DataFrame:
     """Label texts indexed by descending frequency, ties in code-point order.
 
-    The distinct labels are few (a label vocabulary), so ranking them in one
-    window after the map-side combined count is cheap.
+    The counts are range-partitioned by that order and ranked within each
+    partition, so dirty data with very many label texts never meets in one task.
     """
     counts = (
         sources(spark, base_dir)
@@ -144,8 +145,15 @@ def age_label_index(spark: SparkSession, base_dir: str, column: str = "jr_age")
         .groupBy(F.col(column).alias("label"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.orderBy(F.col("rows").desc(), F.col("label"))
-    return counts.select("label", "rows", (F.row_number().over(order) - 1).cast("int").alias("class_index"))
+    order = [F.col("rows").desc(), F.col("label")]
+    path = fresh_dir(spark, "label-counts")
+    counts.repartitionByRange(*order).select("label", "rows", F.spark_partition_id().alias("part")).write.parquet(path)
+    ranged = spark.read.schema("label string, rows bigint, part int").parquet(path)
+    # One row per partition.
+    earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranged.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return ranged.join(F.broadcast(offsets), "part").select("label", "rows", (F.col("before") + rank - 1).cast("int").alias("class_index"))
 
 
 def register_label_functions(spark: SparkSession, key_hex: str) -> None:
@@ -180,7 +188,7 @@ def register_label_functions(spark: SparkSession, key_hex: str) -> None:
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION id_codec(text STRING, flag STRING) RETURNS STRING RETURN "
         f"CASE flag WHEN 'encode' THEN hex(aes_encrypt(encode(text, 'UTF-8'), {key}, 'ECB', 'PKCS')) "
-        "WHEN 'decode' THEN CASE WHEN text IS NOT NULL AND NOT text RLIKE '^([0-9A-Fa-f]{2})*$' "
+        "WHEN 'decode' THEN CASE WHEN text IS NOT NULL AND NOT text RLIKE '\\\\A([0-9A-Fa-f]{2})*\\\\z' "
         "THEN CAST(raise_error(concat('not hex ciphertext: ', text)) AS STRING) "
         f"ELSE CAST(aes_decrypt(unhex(text), {key}, 'ECB', 'PKCS') AS STRING) END "
         "ELSE CAST(raise_error(concat('id_codec flag must be encode or decode, not ', coalesce(flag, 'null'))) "
@@ -206,11 +214,6 @@ def encrypt_ids(df: DataFrame, column: str, key_hex: str) -> DataFrame:
     return df.withColumn(column, encrypt_deterministic(column, key_hex))
 
 
-def decrypt_ids(df: DataFrame, column: str, key_hex: str) -> DataFrame:
-    """Replace ``column``, ciphertext of :func:`encrypt_ids`, with the original text."""
-    return df.withColumn(column, decrypt_deterministic(column, key_hex))
-
-
 # Reference SQL (DuckDB, tables as views).
 APP_MULTI_HOT_SQL = """
 WITH v AS (SELECT list_distinct_ordered AS slots FROM (

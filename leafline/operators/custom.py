@@ -48,5 +48,5 @@ def custom_leaf_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     from dataclasses import replace
 
     custom_spec = replace(spec, rules=tree)
-    rows = unpack(packs_of_model(read_table(spark, base_dir, "feature_packs"), spec.model), spec.fields)
+    rows = unpack(packs_of_model(read_table(spark, base_dir, "feature_packs"), spec.source_model), spec.fields)
     return label_wide_rows(rows, custom_spec, None)

@@ -57,26 +57,16 @@ def confident_labels(spark: SparkSession, base_dir: str, threshold: float = 0.95
     return labels(spark, base_dir).where(~F.isnan("confidenceScore") & (F.col("confidenceScore") >= threshold))
 
 
-HOT_ID_ROWS = 1_000_000
-
-
-def latest_labels(spark: SparkSession, base_dir: str, hot_rows: int = HOT_ID_ROWS) -> DataFrame:
+def latest_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's records from the most recent day that labelled them, per model.
 
-    The latest day per (model, id) comes from a map-side combined aggregate.
-    Ids with more than ``hot_rows`` records (such as a placeholder id) are
-    split off: there can be at most (table rows / ``hot_rows``) of them, so
-    their latest days are broadcast to the records, and only the other ids go
-    through a shuffled join, where no single id can overload a task.
+    The latest day per (model, id) comes from a map-side combined aggregate and
+    meets the records in a semi join, which adaptive execution splits where one
+    id holds many of them.
     """
     t = labels(spark, base_dir)
-    latest = t.groupBy("model", "id").agg(F.max("dt").alias("dt"), F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(latest.where(F.col("_n") > hot_rows).select("model", "id", F.col("dt").alias("_latest")))
-    hot_part = t.join(hot, ["model", "id"]).where(F.col("dt") == F.col("_latest")).select(*t.columns)
-    cold_rows = t.join(hot, ["model", "id"], "left_anti")
-    cold_latest = latest.where(F.col("_n") <= hot_rows).select("model", "id", "dt")
-    cold_part = cold_rows.join(cold_latest, ["model", "id", "dt"], "left_semi").select(*t.columns)
-    return cold_part.unionByName(hot_part)
+    latest = t.groupBy("model", "id").agg(F.max("dt").alias("dt"))
+    return t.join(latest, ["model", "id", "dt"], "left_semi").select(*t.columns)
 
 
 def duplicate_label_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from leafline.operators.quality import PackLayout, layout_of, quarantine_rows, w
 from leafline.operators.rows import keep_rows
 from leafline.operators.routing import field_types
 from leafline.plans.catalog import current_specs, load_catalog, load_spec
+from leafline.workspace import fresh_dir
 from leafline.sources.tables import packs_of_model, read_table, scan_partition
 
 RISK_SPEC = "risk_score_v7"
@@ -60,7 +61,7 @@ def pack_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("id", "dt", "model")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct("features_str")).alias("distinct_features"),
+            F.count_distinct(F.struct(F.sha2("features_str", 256))).alias("distinct_features"),
             F.min("ingest_ts").alias("first_ingest"),
             F.max("ingest_ts").alias("last_ingest"),
         )
@@ -72,14 +73,13 @@ def hot_id_report(spark: SparkSession, base_dir: str, threshold: float = 0.01) -
     """Ids holding more than ``threshold`` of their (dt, model) partition's rows.
 
     Per-id counts are combined map-side; partition totals are summed from
-    those counts (the same exchange, no second scan) and are one row per
-    (dt, model), small enough for Spark to broadcast when it measures them.
+    those counts and broadcast: one row per (dt, model), however many ids there are.
     """
     p = packs(spark, base_dir)
     per_id = p.groupBy("dt", "model", "id").agg(F.count(F.lit(1)).alias("rows"))
     totals = per_id.groupBy("dt", "model").agg(F.sum("rows").alias("_total"))
     return (
-        per_id.join(totals, ["dt", "model"])
+        per_id.join(F.broadcast(totals), ["dt", "model"])
         .where(F.col("rows") > F.col("_total") * threshold)
         .select("dt", "model", "id", "rows", (F.col("rows") / F.col("_total")).alias("share"))
     )
@@ -170,8 +170,11 @@ def approx_distinct_ids(spark: SparkSession, base_dir: str, rsd: float = 0.01) -
 
 
 def pack_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every bad packed row with the first check it fails."""
-    return quarantine_rows(packs(spark, base_dir), current_layouts(spark, base_dir))
+    """Write every bad packed row with the first check it fails to a new quarantine table, and read it."""
+    path = fresh_dir(spark, "pack-quarantine")
+    quarantine_rows(packs(spark, base_dir), current_layouts(spark, base_dir)).write.partitionBy("dt", "model").parquet(path)
+    rows = spark.read.schema("id string, features_str string, reason string, dt string, model string").parquet(path)
+    return rows.select("id", "dt", "model", "features_str", "reason")
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def layout_of(spec: Spec, catalog: dict[str, CatalogEntry]) -> PackLayout:
                 dense.append((lf.vector, entry.num_features))
         elif lf.kind == "pmml":
             numeric.extend(f for f in pmml_fields(entry.document) if f in spec.fields and f not in numeric)
-    return PackLayout(spec.model, spec.fields, tuple(sparse), tuple(dense), tuple(numeric))
+    return PackLayout(spec.source_model, spec.fields, tuple(sparse), tuple(dense), tuple(numeric))
 
 
 def _part(parts: Column, layout: PackLayout, field: str) -> Column:
@@ -100,7 +100,7 @@ def with_quarantine_reason(packs: DataFrame, layouts: dict[str, PackLayout]) ->
             if pm != m:
                 continue
             text, js = F.col(name), F.col(name + "_json")
-            ok = sparse_checks(text, js) if kind == "sparse" else dense_checks(text, js, n)
+            ok = sparse_checks(js) if kind == "sparse" else dense_checks(js, n)
             bad_vector = bad_vector | (text.isNotNull() & ~ok)
         bad_number = F.lit(False)
         for f in lay.numeric:

@@ -9,13 +9,10 @@ columns over that number: one scan, no shuffle, no Python.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leafline import LABEL_COLUMNS
 from leafline.functions.conditions import condition
 from leafline.plans.spec import Branch, FieldLeaf, Node, leaves
 
@@ -121,11 +118,3 @@ def branch_side(df: DataFrame, cond: str | Column, side_col: str = "side") -> Da
     """Tag every row ``"left"`` when the condition holds, else ``"right"``."""
     c = condition(cond, field_types(df))
     return df.withColumn(side_col, F.when(c, F.lit("left")).otherwise(F.lit("right")))
-
-
-def union_labels(parts: list[DataFrame]) -> DataFrame | None:
-    """Concatenate leaf results by column name, keeping duplicates."""
-    parts = [p.select(*LABEL_COLUMNS) for p in parts if p is not None]
-    if not parts:
-        return None
-    return reduce(DataFrame.unionByName, parts)

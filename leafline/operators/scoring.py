@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.vectors import with_sparse_vector
+from leafline.functions.packing import is_decimal
 from leafline.operators.ensemble import label_of, probabilities, top_class
 from leafline.operators.packs import risk_unpacked
 from leafline.operators.rows import keep_rows
@@ -81,10 +82,11 @@ def model_vs_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     scored, ens = app_probabilities(spark, base_dir, AGE_SOURCES)
     index, _ = top_class(F.col("_probs"))
     rows = scored.select(*AGE_SOURCES, label_of(ens, index).alias("_label"))
-    predicted = F.col("_label").try_cast("decimal(38,18)")
+    predicted = F.col("_label").try_cast("double")
     aggs = []
     for s in AGE_SOURCES:
-        number = F.trim(F.col(s)).try_cast("decimal(38,18)")
+        text = F.trim(F.col(s))
+        number = F.when(is_decimal(text), text.try_cast("double"))
         aggs.append(F.count(number).alias(f"{s}__both"))
         aggs.append(F.count(F.when(number == predicted, 1)).alias(f"{s}__agree"))
     wide = rows.agg(*aggs)

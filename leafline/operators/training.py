@@ -32,7 +32,6 @@ from leafline.plans.spec import Branch, CustomLeaf, ModelLeaf, Node
 from leafline.sources.tables import read_table
 
 AGE_LABELS = tuple(str(i) for i in range(9))
-APP_SLOTS = 205
 
 
 def fixed_width(dense: Column, width: int) -> Column:
@@ -45,11 +44,15 @@ def fixed_width(dense: Column, width: int) -> Column:
     return F.coalesce(padded, F.array_repeat(F.lit(0.0), F.lit(width)))
 
 
-def training_examples(spark: SparkSession, base_dir: str, width: int = APP_SLOTS) -> DataFrame:
-    """Users with a decodable app vector and a clean trusted age group (``0``..``8``)."""
+def training_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with a decodable app vector and a clean trusted age group (``0``..``8``).
+
+    Vectors are as wide as the widest one, so every slot is used.
+    """
     src = read_table(spark, base_dir, "age_sources")
     rows = src.where(F.col("jr_age").isin(*AGE_LABELS)).select("userid", F.col("jr_age").alias("label"), "vector")
     rows = keep_rows(with_sparse_vector(rows, "vector", ok="_ok", dense="_dense"), F.col("_ok"), ["userid", "label", "_dense"])
+    width = rows.agg(F.max(F.size("_dense"))).first()[0] or 1
     return rows.select(
         "userid", "label", array_to_vector(fixed_width(F.col("_dense"), width)).alias("features")
     )
@@ -94,13 +97,15 @@ def age_model_refit(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(test).select("userid", "label", F.col("predictedLabel").alias("predicted"))
 
 
-def pipeline_leaf(model: PipelineModel, vector: str, width: int = APP_SLOTS, suffix: str = ".0") -> CustomLeaf:
+def pipeline_leaf(model: PipelineModel, vector: str, suffix: str = ".0") -> CustomLeaf:
     """A tree leaf that labels its rows with a fitted (or saved and loaded) pipeline.
 
     The leaf decodes ``vector`` as sparse text (rows with unreadable text emit
     nothing), scores it, and emits the predicted label text plus ``suffix``,
-    the top class probability and ``vector`` as the source.
+    the top class probability and ``vector`` as the source. Slots beyond those
+    the model was trained on have no weight.
     """
+    width = next(s.numFeatures for s in model.stages if hasattr(s, "numFeatures"))
 
     def label(rows: DataFrame) -> DataFrame:
         decoded = keep_rows(
@@ -118,9 +123,9 @@ def pipeline_leaf(model: PipelineModel, vector: str, width: int = APP_SLOTS, suf
     return CustomLeaf(label, "pipeline")
 
 
-def load_pipeline_leaf(path: str, vector: str, width: int = APP_SLOTS, suffix: str = ".0") -> CustomLeaf:
+def load_pipeline_leaf(path: str, vector: str, suffix: str = ".0") -> CustomLeaf:
     """:func:`pipeline_leaf` for a pipeline saved with ``PipelineModel.write().save(path)``."""
-    return pipeline_leaf(PipelineModel.load(path), vector, width, suffix)
+    return pipeline_leaf(PipelineModel.load(path), vector, suffix)
 
 
 def replace_model_leaves(node: Node | None, leaf: CustomLeaf) -> Node | None:

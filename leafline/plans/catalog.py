@@ -80,8 +80,8 @@ def validate_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> list[t
 def current_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> tuple[dict[str, Spec], dict[str, list[str]]]:
     """The spec each model runs: its latest valid one by ``updated_at``.
 
-    Returns the chosen spec per model and, per model without a valid spec, the
-    problems of its specs.
+    Returns the chosen spec per model and the problems of all invalid specs by
+    model, also of models that run another one.
     """
     rows = collect_bounded(specs.select("spec_name", "model", "spec", "updated_at"), MAX_SPECS, "rule_specs")
     kinds = catalog_kinds(catalog)
@@ -95,9 +95,7 @@ def current_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> tuple[d
         key = (r.updated_at, r.spec_name)
         if r.model not in chosen or key > chosen[r.model][:2]:
             chosen[r.model] = (r.updated_at, r.spec_name, parse_spec(r.spec_name, r.spec, kinds))
-    result = {model: entry[2] for model, entry in chosen.items()}
-    unrun = {model: probs for model, probs in skipped.items() if model not in result}
-    return result, unrun
+    return {model: entry[2] for model, entry in chosen.items()}, skipped
 
 
 def spec_validation(spark, base_dir: str) -> DataFrame:

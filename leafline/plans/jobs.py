@@ -4,9 +4,8 @@ A job reads only partition ``(dt, model)`` of the packed table, unpacks it by th
 spec schema, routes, scores and quarantines in one projection, and then writes
 twice from that projection: bad rows to the quarantine table and records to the
 label table, each with ``INSERT OVERWRITE`` of that one partition. Rerunning a
-job for the same day gives the same partition. The projection is persisted
-between the two writes so the packed input is read once; if an executor is
-lost, Spark recomputes the lost blocks from the input.
+job for the same day gives the same partition. The projection is written to a
+staging folder between the two writes, so the packed input is read once.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from leafline import LABEL_COLUMNS
 from leafline.operators.packs import is_late
 from leafline.operators.rows import keep_rows
-from leafline.plans.catalog import current_specs, load_catalog, load_spec
+from leafline.plans.catalog import current_specs, load_spec
 from leafline.plans.labeling import (
     ModelStore,
     custom_leaf_records,
@@ -33,7 +32,7 @@ from leafline.plans.labeling import (
 from leafline.functions.packing import unpack
 from leafline.plans.spec import CustomLeaf, Spec, leaves
 from leafline.sources.label_store import overwrite_partition
-from leafline.sources.tables import read_table, scan_partition, wide_source
+from leafline.sources.tables import read_table, scan_partition, stage_input, wide_source
 from leafline.workspace import fresh_dir, remove_own_folder
 
 
@@ -50,7 +49,7 @@ def label_day(packs: DataFrame, spec: Spec, store: ModelStore | None, dt: str) -
     Columns: ``id``, ``features_str``, the record columns, ``_leaf``, ``reason``
     and ``_emit``; see :func:`leafline.plans.labeling.label_packs`.
     """
-    return label_packs(scan_partition(packs, dt, spec.model), spec, store)
+    return label_packs(scan_partition(packs, dt, spec.source_model), spec, store)
 
 
 def day_records(
@@ -61,7 +60,7 @@ def day_records(
         labelled = label_day(packs, spec, store, dt)
     parts = [records_of(labelled)]
     if any(isinstance(lf, CustomLeaf) for lf in leaves(spec.rules)):
-        rows = unpack(scan_partition(packs, dt, spec.model), spec.fields)
+        rows = unpack(scan_partition(packs, dt, spec.source_model), spec.fields)
         parts += custom_leaf_records(rows, spec)
     return union_all(parts)
 
@@ -109,6 +108,63 @@ def run_label_job(
         remove_own_folder(spark, stage)
 
 
+def run_spec(
+    spark: SparkSession,
+    spec: Spec,
+    store: ModelStore | None,
+    dt: str | None = None,
+    quarantine_table: str | None = None,
+    partitions: int | None = None,
+) -> None:
+    """Run a spec from its own text: source and sink tables are read from the catalog by the names it gives.
+
+    ``partitions`` spreads the day's rows before labelling, for sources that
+    Spark cannot split.
+    """
+    dt = dt or today()
+    packs = stage_input(spark.table(spec.source[0]).where(F.col("dt") == dt), partitions)
+    run_label_job(spark, spec, packs, store, spec.sink[0], dt, quarantine_table)
+
+
+class DailyRunError(RuntimeError):
+    """Some models of a daily run failed; ``failed`` maps their names to the errors."""
+
+    def __init__(self, dt: str, failed: dict[str, Exception]):
+        super().__init__(f"labelling {dt} failed for {', '.join(sorted(failed))}: " + "; ".join(str(e)[:300] for e in failed.values()))
+        self.failed = failed
+
+
+def spec_differences(packs: DataFrame, old: Spec, new: Spec, store: ModelStore | None, dt: str) -> DataFrame:
+    """Rows of one day whose label, source or confidence differs between two specs of one model.
+
+    Each row is labelled by both specs in the same scan, so repeated rows stay
+    apart. ``change`` is ``gained``, ``lost`` or ``changed``; the values of a
+    spec that gives no record are null. Nothing is written.
+    """
+    names = {"value": "featureValue", "confidence": "confidenceScore", "source": "source"}
+
+    def outcome(side: str):
+        record = F.struct(*[F.col(c).alias(k) for k, c in names.items()])
+        return F.when(F.col("_emit"), record).alias(side)
+
+    first = label_packs(scan_partition(packs, dt, old.source_model), old, store).select("id", "features_str", outcome("old"))
+    both = label_packs(first, new, store, keep=("id", "old")).select("id", "old", outcome("new"))
+    change = F.when(F.col("old").isNull(), "gained").when(F.col("new").isNull(), "lost").otherwise("changed")
+    values = [F.col(side)[k].alias(f"{side}_{k}") for side in ("old", "new") for k in names]
+    rows = both.select("id", change.alias("change"), *values, F.col("old").eqNullSafe(F.col("new")).alias("_same"))
+    return keep_rows(rows, ~F.col("_same"), [c for c in rows.columns if c != "_same"])
+
+
+def spec_diff_impact(
+    spark: SparkSession, base_dir: str, live: str = "age_group_v3", candidate: str = "age_group_v4", dt: str = "20260306"
+) -> DataFrame:
+    """What a candidate spec would change on one day, before it goes live."""
+    store = ModelStore(spark, read_table(spark, base_dir, "model_catalog"), read_table(spark, base_dir, "ensemble_nodes"))
+    old = load_spec(read_table(spark, base_dir, "rule_specs"), live, store.catalog)
+    new = load_spec(read_table(spark, base_dir, "candidate_specs"), candidate, store.catalog)
+    return spec_differences(read_table(spark, base_dir, "feature_packs"), old, new, store, dt)
+
+
 def daily_label_run(
     spark: SparkSession,
     packs: DataFrame,
@@ -122,19 +178,28 @@ def daily_label_run(
 ) -> dict[str, list[str]]:
     """Run every model's current valid spec for one day.
 
-    Each model's spec is its latest valid one by ``updated_at``. Returns, per
-    model with no valid spec, the problems that kept it from running.
+    Each model's spec is its latest valid one by ``updated_at``. A model whose
+    job fails does not keep the others from writing their partitions; the run
+    then raises :class:`DailyRunError` naming the failed ones. Returns the
+    problems of every invalid spec by model, whether or not another one ran.
     """
     dt = dt or today()
     store = ModelStore(spark, catalog, nodes)
     chosen, skipped = current_specs(specs, store.catalog)
     for model, problems in sorted(skipped.items()):
-        log.warning("model %s has no valid spec and is skipped for %s: %s", model, dt, "; ".join(problems))
+        log.warning("invalid specs of model %s on %s: %s", model, dt, "; ".join(problems))
+    failed: dict[str, Exception] = {}
     for model, spec in sorted(chosen.items()):
         if models is not None and model not in models:
             continue
         log.info("labelling %s for %s with spec %s", model, dt, spec.name)
-        run_label_job(spark, spec, packs, store, label_table, dt, quarantine_table)
+        try:
+            run_label_job(spark, spec, packs, store, label_table, dt, quarantine_table)
+        except Exception as error:
+            log.exception("labelling %s for %s failed", model, dt)
+            failed[model] = error
+    if failed:
+        raise DailyRunError(dt, failed)
     return skipped
 
 
@@ -216,7 +281,7 @@ def relabel_days(
         for day in days:
             run_label_job(spark, spec, packs, store, label_table, day, quarantine_table)
         return
-    rows = packs.where((F.col("model") == F.lit(spec.model)) & F.col("dt").isin(days)).select(
+    rows = packs.where((F.col("model") == F.lit(spec.source_model)) & F.col("dt").isin(days)).select(
         "id", "features_str", "dt", "model"
     )
     labelled = label_packs(rows, spec, store, keep=("id", "dt"))
@@ -297,14 +362,6 @@ def label_wide_rows(rows: DataFrame, spec: Spec, store: ModelStore | None) -> Da
     return union_all(parts)
 
 
-def load_current_spec(specs: DataFrame, catalog: DataFrame, model: str) -> Spec:
-    """The spec a model runs now (its latest valid one); raise when it has none."""
-    chosen, skipped = current_specs(specs, load_catalog(catalog))
-    if model not in chosen:
-        raise ValueError(f"model {model!r} has no valid spec: {skipped.get(model)}")
-    return chosen[model]
-
-
 def wide_source_labels(spark: SparkSession, base_dir: str, spec_name: str = "age_group_v3") -> DataFrame:
     """Label users straight from the wide age source table with the age spec's tree.
 

@@ -27,7 +27,6 @@ from leafline.operators.ensemble import (
     label_of,
     load_ensemble,
     probabilities,
-    probability_columns,
     top_class,
 )
 from leafline.operators.pmml import PmmlRegression, class_probabilities, read_pmml
@@ -70,22 +69,14 @@ def with_vector_input(df: DataFrame, entry: CatalogEntry, text: str, ok: str, ve
     return with_dense_vector(df, text, entry.num_features, ok=ok, dense=vec, where=where)
 
 
-INLINE_TREES = 32
-
-
 def ensemble_records(
     spark: SparkSession, ens: Ensemble, vector: Column, sparse: bool = False
 ) -> tuple[Column, Column]:
     """featureValue (class label text) and confidenceScore (its probability).
 
-    Ensembles of up to ``INLINE_TREES`` trees over dense vectors are inlined as
-    Column expressions (no Python worker); larger ones, and sparse input, are
-    walked in NumPy over Arrow batches.
+    All trees are walked in NumPy over Arrow batches.
     """
-    if not sparse and ens.num_trees <= INLINE_TREES:
-        probs = probability_columns(ens, vector)
-    else:
-        probs = probabilities(spark, ens, vector, sparse=sparse)
+    probs = probabilities(spark, ens, vector, sparse=sparse)
     index, best = top_class(probs)
     return label_of(ens, index), best
 

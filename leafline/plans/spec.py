@@ -27,7 +27,7 @@ from typing import Union
 
 from pyspark.sql import Column, DataFrame
 
-from leafline.functions.conditions import ConditionError, check_condition, fields_of, parse_condition
+from leafline.functions.conditions import ConditionError, check_condition, parse_condition
 
 
 class SpecError(ValueError):
@@ -103,6 +103,11 @@ class Spec:
         """The label model name the spec writes (the sink's second item)."""
         return self.sink[1] if len(self.sink) > 1 else self.source[-1]
 
+    @property
+    def source_model(self) -> str:
+        """The model name of the packed rows the spec reads (the source's second item)."""
+        return self.source[1] if len(self.source) > 1 else self.model
+
 
 def _items(text: str) -> list[str]:
     return [t.strip() for t in text.split(",")]
@@ -243,16 +248,3 @@ def leaves(node: Node | None) -> list[Leaf | None]:
         else:
             out.append(n)
     return out
-
-
-def condition_fields(node: Node | None) -> set[str]:
-    """Field names read by a tree's text conditions."""
-    out: set[str] = set()
-    stack = [node]
-    while stack:
-        n = stack.pop()
-        if isinstance(n, Branch):
-            if isinstance(n.condition, str):
-                out |= fields_of(parse_condition(n.condition))
-            stack += [n.left, n.right]
-    return out

@@ -41,7 +41,7 @@ def read_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def labelled_arrivals(stream: DataFrame, spec: Spec, store: ModelStore | None) -> DataFrame:
     """The labelled projection of arriving rows of the spec's model."""
-    rows = stream.where(F.col("model") == spec.model)
+    rows = stream.where(F.col("model") == spec.source_model)
     return label_packs(rows, spec, store, keep=("id", "dt"))
 
 

@@ -141,8 +141,8 @@ def test_relabel_days_equals_one_job_per_day(spark):
     assert read_partition(spark, together, "20260309", "other").count() == 1
 
 
-def test_small_dense_ensembles_are_inlined(spark):
-    """A dense-vector model leaf with few trees runs without a Python stage."""
+def test_small_dense_ensembles_label_their_rows(spark):
+    """A model leaf with one tree over dense vectors; a vector of another length gives no record."""
     dense_spec = parse_spec("dense_v1", SPEC, {"tiny": "xgboost"})
     nodes = spark.createDataFrame([
         ("tiny", 0, 0, 0, 0, 0.5, 1, 2, 2, None),
@@ -156,8 +156,6 @@ def test_small_dense_ensembles_are_inlined(spark):
         "id string, features_str string, dt string, model string",
     )
     records = jobs.day_records(packs, dense_spec, st, "20260301")
-    plan = records._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" not in plan
     got = sorted((r.id, r.featureValue, round(r.confidenceScore, 6)) for r in records.collect())
     p = round(1 / (1 + math.exp(-2.0)), 6)
     assert got == [("d1", "7.0", p), ("d2", "8.0", p)]

@@ -116,7 +116,7 @@ def test_saved_pipeline_as_a_fallback_leaf(spark):
     )
     path = fresh_dir(spark, "pipeline")
     fit_age_model(examples).write().save(path)
-    leaf = load_pipeline_leaf(path, "vector", width=2)
+    leaf = load_pipeline_leaf(path, "vector")
     spec = Spec("s", ("id", "a", "vector"), ("t", "m"), ("t", "m"), Branch("a != null", FieldLeaf("a", 1.0), leaf))
     packs = spark.createDataFrame(
         [("x", None, "[[-1,2],[0,1]]"), ("y", None, "[[-1,2],[1,1]]"), ("z", None, "oops"), ("w", "5", "[[-1,2],[0,1]]")],

@@ -9,7 +9,7 @@ import pytest
 
 from leafline.operators.packs import pack_quarantine
 
-DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z")
 LAYOUT = {"age_group": 6, "marital_status": 4, "income_level": 3, "risk_score": 20}
 
 

@@ -85,8 +85,11 @@ def test_lateness_does_not_depend_on_the_session_time_zone(spark, data_dir):
     assert other == utc
 
 
-def test_latest_labels_with_hot_ids_split_off(spark, data_dir):
+def test_latest_labels_match_a_plain_search(spark, data_dir):
     sf_dir = os.path.join(data_dir, "odd")
-    plain = Counter(tuple(norm(x) for x in r) for r in labels.latest_labels(spark, sf_dir).collect())
-    split = Counter(tuple(norm(x) for x in r) for r in labels.latest_labels(spark, sf_dir, hot_rows=2).collect())
-    assert plain == split and sum(plain.values()) > 0
+    rows = labels.labels(spark, sf_dir).collect()
+    newest = {}
+    for r in rows:
+        newest[r.model, r.id] = max(r.dt, newest.get((r.model, r.id), ""))
+    want = Counter(tuple(norm(x) for x in r) for r in rows if r.dt == newest[r.model, r.id])
+    assert Counter(tuple(norm(x) for x in r) for r in labels.latest_labels(spark, sf_dir).collect()) == want and want
