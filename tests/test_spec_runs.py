@@ -54,3 +54,20 @@ def test_one_failing_model_does_not_stop_the_others(spark, data_dir, monkeypatch
     skipped = jobs.daily_label_run(spark, read("feature_packs"), read("rule_specs"), read("model_catalog"), read("ensemble_nodes"), "none", "20260301",
                                    models=["risk_score"])
     assert any("age_group_draft" in p for p in skipped["age_group"])
+
+
+def test_impact_matches_the_records_of_both_specs(spark, data_dir):
+    from collections import Counter
+
+    from leafline.plans.catalog import load_spec
+    from leafline.plans.labeling import ModelStore
+
+    base = f"{data_dir}/sf0.01"
+    read = lambda name: spark.read.parquet(f"{base}/{name}.parquet")
+    store = ModelStore(spark, read("model_catalog"), read("ensemble_nodes"))
+    old, new = load_spec(read("rule_specs"), "age_group_v3", store.catalog), load_spec(read("candidate_specs"), "age_group_v4", store.catalog)
+    records = [Counter(map(tuple, jobs.day_records(read("feature_packs"), s, store, "20260306").collect())) for s in (old, new)]
+    rows = jobs.spec_diff_impact(spark, base).collect()
+    lost = Counter((r.id, r.old_value, r.old_confidence, r.old_source) for r in rows if r.change != "gained")
+    gained = Counter((r.id, r.new_value, r.new_confidence, r.new_source) for r in rows if r.change != "lost")
+    assert rows and records[0] - lost + gained == records[1]
