@@ -22,6 +22,7 @@ from leafline.functions.vectors import (
     vocabulary_slots,
     with_sparse_vector,
 )
+from leafline.operators.packs import AGE_VALUES
 from leafline.operators.rows import keep_rows
 from leafline.plans.catalog import collect_bounded
 from leafline.sources.tables import read_table
@@ -156,6 +157,31 @@ def age_label_index(spark: SparkSession, base_dir: str, column: str = "jr_age")
     return ranged.join(F.broadcast(offsets), "part").select("label", "rows", (F.col("before") + rank - 1).cast("int").alias("class_index"))
 
 
+def app_vocabulary_selection(spark: SparkSession, base_dir: str, size: int = 205) -> DataFrame:
+    """The ``size`` installed apps that best separate age groups, as slots of a new vocabulary.
+
+    An app's gain is how much splitting the users by it lowers the Gini impurity
+    of their trusted age groups. Each app is one row of nine counts, combined map-side.
+    """
+    known = sources(spark, base_dir).where(F.col("jr_age").isin(*AGE_VALUES) & (F.col("app_list") != ""))
+    sizes = dict.fromkeys(AGE_VALUES, 0) | {r.jr_age: r.n for r in known.groupBy("jr_age").agg(F.count("*").alias("n")).collect()}
+    n = F.lit(float(max(1, sum(sizes.values()))))
+    tokens = known.select("jr_age", F.explode(F.array_distinct(F.split("app_list", r"\|", -1))).alias("token")).where("token != ''")
+    counted = tokens.groupBy("token").agg(F.count("*").alias("rows"), *[F.count_if(F.col("jr_age") == a).alias(f"_{a}") for a in AGE_VALUES])
+
+    def impurity(groups: list[Column], whole: Column) -> Column:
+        squares = sum(((g / whole) * (g / whole) for g in groups), F.lit(0.0))
+        return F.when(whole > 0, 1 - squares).otherwise(0.0)
+
+    rest = n - F.col("rows")
+    having = impurity([F.col(f"_{a}") for a in AGE_VALUES], F.col("rows"))
+    others = impurity([sizes[a] - F.col(f"_{a}") for a in AGE_VALUES], rest)
+    gain = F.round(impurity([F.lit(sizes[a]) for a in AGE_VALUES], n) - F.col("rows") / n * having - rest / n * others, 10)
+    best = counted.select("token", "rows", gain.alias("gain")).orderBy(F.desc("gain"), "token").limit(size)
+    slot = F.row_number().over(Window.orderBy(F.desc("gain"), "token")) - 1  # over the chosen rows only
+    return best.select(slot.alias("slot"), "token", "rows", "gain")
+
+
 def register_label_functions(spark: SparkSession, key_hex: str) -> None:
     """Register ``multi_hot(text, vocabulary_text, delimiter)`` and ``id_codec(text, flag)`` for SQL.
 
@@ -251,3 +277,19 @@ AGE_LABEL_INDEX_SQL = """
 SELECT label, rows, CAST(row_number() OVER (ORDER BY rows DESC, label) - 1 AS INTEGER) AS class_index
 FROM (SELECT jr_age AS label, count(*) AS rows FROM age_sources WHERE jr_age IS NOT NULL GROUP BY jr_age)
 """
+
+APP_SELECTION_SQL = """
+WITH k AS (SELECT row_number() OVER () AS r, jr_age, app_list FROM age_sources
+           WHERE jr_age IN ('0', '1', '2', '3', '4', '5', '6', '7', '8') AND app_list <> ''),
+a AS (SELECT jr_age, count(*) AS n FROM k GROUP BY jr_age),
+t AS (SELECT DISTINCT r, jr_age, unnest(string_split(app_list, '|')) AS token FROM k),
+h AS (SELECT token, jr_age, count(*) AS n FROM t WHERE token <> '' GROUP BY ALL),
+w AS (SELECT token, sum(n) AS k FROM h GROUP BY token),
+g AS (SELECT w.token, w.k, a.n AS whole, coalesce(h.n, 0) AS held, (SELECT sum(n) FROM a) AS n
+      FROM w CROSS JOIN a LEFT JOIN h ON h.token = w.token AND h.jr_age = a.jr_age),
+i AS (SELECT token, k, n, 1 - sum((whole / n) ** 2) AS every, 1 - sum((held / k) ** 2) AS having_it,
+        CASE WHEN n > k THEN 1 - sum(((whole - held) / nullif(n - k, 0)) ** 2) ELSE 0 END AS others FROM g GROUP BY token, k, n),
+s AS (SELECT token, CAST(k AS BIGINT) AS rows, round(every - k / n * having_it - (n - k) / n * others, 10) AS gain FROM i)
+SELECT CAST(row_number() OVER (ORDER BY gain DESC, token) - 1 AS INTEGER) AS slot, token, rows, gain FROM s
+ORDER BY gain DESC, token LIMIT 205
+"""

@@ -227,10 +227,11 @@ def spend_category_index(spark: SparkSession, base_dir: str, max_categories: int
     return cat.select(F.col("slot").cast("int").alias("slot"), "value", index.cast("int").alias("category_index"))
 
 
-def risk_unpacked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Risk packs as 20 double columns; rows with a non-numeric part are left out."""
+def risk_unpacked(spark: SparkSession, base_dir: str, dt: str | None = None) -> DataFrame:
+    """Risk packs of one day, or of all, as 20 double columns; rows with a non-numeric part are left out."""
     spec = load_spec(read_table(spark, base_dir, "rule_specs"), RISK_SPEC)
-    rows = unpack(packs_of_model(packs(spark, base_dir), "risk_score"), spec.fields, keep=("id", "dt"))
+    packed = packs_of_model(packs(spark, base_dir), "risk_score")
+    rows = unpack(packed if dt is None else packed.where(F.col("dt") == dt), spec.fields, keep=("id", "dt"))
     ok = F.lit(True)
     for f in spec.fields:
         ok = ok & (F.col(f).isNull() | is_decimal(F.col(f)))

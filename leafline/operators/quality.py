@@ -64,13 +64,13 @@ def _part(parts: Column, layout: PackLayout, field: str) -> Column:
 
 
 def with_quarantine_reason(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
-    """Packed rows of the given models with ``reason``: the first failing check, or null.
+    """Packed rows with ``reason``: the first failing check, or null.
 
-    The packed text is split once and each vector part is parsed once into a
+    Rows of models without a layout are only checked for missing text. The packed text is split once and each vector part is parsed once into a
     column of its own; the checks then read those columns.
     """
     parts = split_packed("features_str")
-    staged = packs.where(F.col("model").isin(list(layouts))).select(
+    staged = packs.select(
         "id", "dt", "model", "features_str", parts.alias("_parts")
     )
     model = F.col("model")
@@ -107,20 +107,18 @@ def with_quarantine_reason(packs: DataFrame, layouts: dict[str, PackLayout]) ->
             v = _part(F.col("_parts"), lay, f)
             bad_number = bad_number | (v.isNotNull() & ~is_decimal(v))
         return (
-            F.when(F.col("features_str").isNull(), F.lit("null_features"))
-            .when(F.size("_parts") != len(lay.fields), F.lit("field_count"))
+            F.when(F.size("_parts") != len(lay.fields), F.lit("field_count"))
             .when(bad_vector, F.lit("bad_vector"))
             .when(bad_number, F.lit("bad_number"))
         )
 
-    items = list(layouts.items())
-    reason = F.when(model == items[0][0], reason_for(*items[0]))
-    for m, lay in items[1:]:
+    reason = F.when(F.col("features_str").isNull(), F.lit("null_features"))
+    for m, lay in layouts.items():
         reason = reason.when(model == m, reason_for(m, lay))
     return staged.select("id", "dt", "model", "features_str", reason.alias("reason"))
 
 
 def quarantine_rows(packs: DataFrame, layouts: dict[str, PackLayout]) -> DataFrame:
-    """Every bad packed row of the given models with its first failing check, in one scan."""
+    """Every bad packed row with its first failing check, in one scan."""
     checked = with_quarantine_reason(packs, layouts)
     return keep_rows(checked, F.col("reason").isNotNull(), ["id", "dt", "model", "features_str", "reason"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leafline import LABEL_COLUMNS
 from leafline.operators.packs import is_late
 from leafline.operators.rows import keep_rows
-from leafline.plans.catalog import current_specs, load_spec
+from leafline.plans.catalog import MAX_SPECS, catalog_kinds, collect_bounded, current_specs, load_spec
 from leafline.plans.labeling import (
     ModelStore,
     custom_leaf_records,
@@ -30,9 +30,9 @@ from leafline.plans.labeling import (
     union_all,
 )
 from leafline.functions.packing import unpack
-from leafline.plans.spec import CustomLeaf, Spec, leaves
+from leafline.plans.spec import CustomLeaf, Spec, SpecError, leaves, parse_spec
 from leafline.sources.label_store import overwrite_partition
-from leafline.sources.tables import read_table, scan_partition, stage_input, wide_source
+from leafline.sources.tables import read_packs_csv, read_table, scan_partition, stage_input, wide_source
 from leafline.workspace import fresh_dir, remove_own_folder
 
 
@@ -115,19 +115,79 @@ def run_spec(
     dt: str | None = None,
     quarantine_table: str | None = None,
     partitions: int | None = None,
+    tables: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a spec from its own text: source and sink tables are read from the catalog by the names it gives.
+    """Run a spec from its own text: it names the source and sink tables and their models.
 
-    ``partitions`` spreads the day's rows before labelling, for sources that
-    Spark cannot split.
+    The names are looked up in the catalog, or first in ``tables``, which maps
+    them to catalog names. ``partitions`` spreads the day's rows before
+    labelling, for sources that Spark cannot split.
     """
     dt = dt or today()
-    packs = stage_input(spark.table(spec.source[0]).where(F.col("dt") == dt), partitions)
-    run_label_job(spark, spec, packs, store, spec.sink[0], dt, quarantine_table)
+    source, sink = ((tables or {}).get(name, name) for name in (spec.source[0], spec.sink[0]))
+    with stage_input(spark.table(source).where(F.col("dt") == dt), partitions) as packs:
+        run_label_job(spark, spec, packs, store, sink, dt, quarantine_table)
+
+
+def trial_run(
+    spark: SparkSession,
+    candidates: DataFrame,
+    store: ModelStore,
+    dt: str | None = None,
+    quarantine_table: str | None = None,
+    tables: Mapping[str, str] | None = None,
+) -> dict[str, list[str]]:
+    """Run every candidate spec for one day from its own text (see :func:`run_spec`).
+
+    Each writes only the partition it names. Invalid specs write nothing and
+    don't stop the others; their problems are returned by spec name. Specs that
+    fail while running are raised together at the end.
+    """
+    dt = dt or today()
+    rows = collect_bounded(candidates.select("spec_name", "spec").distinct(), MAX_SPECS, "candidate specs")
+    invalid: dict[str, list[str]] = {}
+    failed: dict[str, Exception] = {}
+    for name, text in sorted(rows, key=lambda r: str(r.spec_name)):
+        try:
+            spec = parse_spec(name, text, catalog_kinds(store.catalog))
+        except SpecError as error:
+            log.warning("candidate %s cannot run: %s", name, "; ".join(error.problems))
+            invalid[name] = error.problems
+            continue
+        try:
+            run_spec(spark, spec, store, dt, quarantine_table, tables=tables)
+        except Exception as error:
+            log.exception("trial of %s on %s failed", name, dt)
+            failed[name] = error
+    if failed:
+        raise DailyRunError(dt, failed)
+    return invalid
+
+
+def label_csv_export(
+    spark: SparkSession,
+    path: str,
+    spec: Spec,
+    store: ModelStore | None,
+    label_table: str,
+    dt: str,
+    quarantine_table: str | None = None,
+    partitions: int | None = None,
+    keep: bool = False,
+) -> None:
+    """Label a day's CSV export (``id, features_str``, see ``read_packs_csv``) and replace its label partition.
+
+    Values may span lines, so Spark reads each file in one task; ``partitions``
+    spreads the rows before they are labelled. With ``keep`` the spread rows are
+    held until the write is done, so that custom leaves don't parse the file again.
+    """
+    rows = read_packs_csv(spark, path).select("id", "features_str", F.lit(dt).alias("dt"), F.lit(spec.source_model).alias("model"))
+    with stage_input(rows, partitions, keep) as packs:
+        run_label_job(spark, spec, packs, store, label_table, dt, quarantine_table)
 
 
 class DailyRunError(RuntimeError):
-    """Some models of a daily run failed; ``failed`` maps their names to the errors."""
+    """Some jobs of a day failed; ``failed`` maps the names of their models or specs to the errors."""
 
     def __init__(self, dt: str, failed: dict[str, Exception]):
         super().__init__(f"labelling {dt} failed for {', '.join(sorted(failed))}: " + "; ".join(str(e)[:300] for e in failed.values()))

@@ -248,3 +248,20 @@ def leaves(node: Node | None) -> list[Leaf | None]:
         else:
             out.append(n)
     return out
+
+
+def with_confidences(document: dict, confidences: dict[int, float]) -> dict:
+    """A copy of a spec document whose field leaves, by number (see :func:`leaves`), have new confidences."""
+    number = 0
+
+    def copy(node: dict | None) -> dict | None:
+        nonlocal number
+        if node is not None and (node.get("left") is not None or node.get("right") is not None):
+            return {**node, "left": copy(node.get("left")), "right": copy(node.get("right"))}
+        number += 1
+        if node is None or number not in confidences:
+            return node
+        kind, field_name, _ = _items(node["rule"])
+        return {**node, "rule": f"{kind}, {field_name}, {confidences[number]!r}"}
+
+    return {**document, "rules": copy(document["rules"])}

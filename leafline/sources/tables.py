@@ -8,8 +8,10 @@ a partitioned table and skips Parquet row groups of an unpartitioned one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,20 @@ def wide_source(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("id"), *[F.col(f) for f in fields])
 
 
-def stage_input(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread input over ``partitions`` (for unsplittable sources such as
-    multi-line CSV); by default keep the scan's own splits."""
-    return df.repartition(partitions) if partitions else df
+@contextmanager
+def stage_input(df: DataFrame, partitions: int | None = None, keep: bool = False) -> Iterator[DataFrame]:
+    """Spread input over ``partitions`` (for unsplittable sources such as multi-line
+    CSV); by default its own splits stay.
+
+    With ``keep``, the rows are held on the executors for reuse until the block
+    ends; rows of a lost executor are read again.
+    """
+    staged = df.repartition(partitions) if partitions else df
+    if not keep:
+        yield staged
+        return
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield staged
+    finally:
+        staged.unpersist()

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from leafline.operators import apps, labels, packs, trees
+from leafline.operators import apps, calibration, drift, labels, packs, profiles, trees
 
 CASES = {
     "age_tree_labels": (trees.age_tree_labels, trees.AGE_TREE_LABELS_SQL),
@@ -38,6 +38,11 @@ CASES = {
     "unknown_app_tokens": (apps.unknown_app_tokens, apps.UNKNOWN_APP_TOKENS_SQL),
     "source_confidence_estimate": (apps.source_confidence_estimate, apps.SOURCE_CONFIDENCE_SQL),
     "age_label_index": (apps.age_label_index, apps.AGE_LABEL_INDEX_SQL),
+    "app_vocabulary_selection": (apps.app_vocabulary_selection, apps.APP_SELECTION_SQL),
+    "age_spec_recalibration": (calibration.age_spec_recalibration, calibration.AGE_RECALIBRATION_SQL),
+    "risk_feature_shift": (drift.risk_feature_shift, drift.RISK_FEATURE_SHIFT_SQL),
+    "label_history_periods": (profiles.label_history_periods, profiles.LABEL_HISTORY_SQL),
+    "user_profile_table": (profiles.user_profile_table, profiles.USER_PROFILES_SQL),
 }
 
 
