@@ -4,21 +4,10 @@ The model document is read once on the driver; its coefficients become a
 linear expression per class and the normalization a Column function, so scoring
 runs in generated JVM code with no per-row library.
 
-Supported classifiers:
-
-* ``RegressionModel`` with normalization ``logit``, ``softmax``, ``simplemax``
-  or ``none`` and numeric predictors;
-* ``TreeModel``: nodes with ``SimplePredicate``, ``SimpleSetPredicate``,
-  ``CompoundPredicate`` (``and``, ``or``, ``xor``), ``True`` and ``False``;
-  a row follows the first child whose predicate holds, a predicate on a missing
-  value does not hold, and a node without a holding child returns its own
-  distribution (``noTrueChildStrategy="returnLastPrediction"``) or nothing;
-* ``MiningModel`` whose segments (with ``True`` predicates) hold the two kinds
-  above, combined by ``sum``, ``average``, ``weightedAverage`` or ``majorityVote``.
-
-``MiningField`` missing-value replacements apply to every input. For
-regression, a missing field without a replacement makes the probabilities null.
-Other model elements are refused by name.
+A classifier is a ``RegressionModel`` with normalization ``logit``, ``softmax``,
+``simplemax`` or ``none`` and numeric predictors. ``MiningField`` missing-value
+replacements apply to its inputs; a missing field without a replacement makes
+the probabilities null. Other model elements are refused by name.
 """
 
 from __future__ import annotations
@@ -63,13 +52,15 @@ MODEL_ELEMENTS = {
 }
 
 
-def read_pmml(document: str):
-    """Read the classifier of a PMML document (see the module notes); refuse anything else."""
+def read_pmml(document: str) -> PmmlRegression:
+    """Read the regression classifier of a PMML document; refuse anything else."""
     root = ET.fromstring(document)
     models = [el for el in root if _local(el.tag) in MODEL_ELEMENTS]
     if not models:
         raise PmmlError("the document holds no model element")
-    return _read_model(models[0], {})
+    if _local(models[0].tag) != "RegressionModel":
+        raise PmmlError(f"{_local(models[0].tag)} is not supported")
+    return _read_regression(models[0])
 
 
 def _mining_fields(model) -> tuple[dict, list]:
@@ -85,25 +76,13 @@ def _mining_fields(model) -> tuple[dict, list]:
     return replacements, fields
 
 
-def _read_model(model, inherited: dict):
-    kind = _local(model.tag)
-    if kind == "TreeModel":
-        return _read_tree(model, inherited)
-    if kind == "MiningModel":
-        return _read_mining(model, inherited)
-    if kind != "RegressionModel":
-        raise PmmlError(f"{kind} is not supported")
-    return _read_regression(model, inherited)
-
-
-def _read_regression(model, inherited: dict) -> "PmmlRegression":
+def _read_regression(model) -> PmmlRegression:
     if model.get("functionName") != "classification":
         raise PmmlError("only classification regression models are supported")
     norm = model.get("normalizationMethod", "none")
     if norm not in ("logit", "softmax", "simplemax", "none"):
         raise PmmlError(f"normalization {norm!r} is not supported")
     replacements, fields = _mining_fields(model)
-    replacements = {**inherited, **replacements}
     tables = []
     for tbl in model:
         if _local(tbl.tag) != "RegressionTable":
@@ -138,10 +117,8 @@ def linear(model: PmmlRegression, table: RegressionTable) -> Column:
     return z
 
 
-def class_probabilities(model, order: list[str] | tuple[str, ...] | None = None) -> Column:
+def class_probabilities(model: PmmlRegression, order: list[str] | tuple[str, ...] | None = None) -> Column:
     """``array<double>`` of class probabilities in ``order`` (default: the model's own order)."""
-    if isinstance(model, (PmmlTree, PmmlEnsemble)):
-        return model.probabilities(order)
     zs = [linear(model, t) for t in model.tables]
     cats = model.categories()
     norm = model.normalization
@@ -173,197 +150,7 @@ def class_probabilities(model, order: list[str] | tuple[str, ...] | None = None)
     return F.array(*[by_cat[c] for c in order])
 
 
-def probability_of(model, category: str) -> Column:
+def probability_of(model: PmmlRegression, category: str) -> Column:
     """The probability of one category."""
     cats = model.categories()
     return F.get(class_probabilities(model), cats.index(category))
-
-
-def _num(name: str, replacements: dict) -> Column:
-    x = F.col(name).try_cast("double")
-    return F.coalesce(x, F.lit(replacements[name])) if name in replacements else x
-
-
-def _predicate(el, replacements: dict) -> Column:
-    tag = _local(el.tag)
-    if tag == "True":
-        return F.lit(True)
-    if tag == "False":
-        return F.lit(False)
-    if tag == "SimplePredicate":
-        op, field = el.get("operator"), el.get("field")
-        x = _num(field, replacements)
-        if op == "isMissing":
-            return x.isNull()
-        if op == "isNotMissing":
-            return x.isNotNull()
-        v = F.lit(float(el.get("value")))
-        cmp = {
-            "equal": x == v, "notEqual": x != v, "lessThan": x < v, "lessOrEqual": x <= v,
-            "greaterThan": x > v, "greaterOrEqual": x >= v,
-        }
-        if op not in cmp:
-            raise PmmlError(f"predicate operator {op!r} is not supported")
-        return F.coalesce(cmp[op], F.lit(False))
-    if tag == "SimpleSetPredicate":
-        x = _num(el.get("field"), replacements)
-        arrays = [a for a in el if _local(a.tag) == "Array"]
-        values = [float(t) for t in (arrays[0].text or "").split()] if arrays else []
-        hit = F.coalesce(x.isin(values), F.lit(False))
-        return hit if el.get("booleanOperator") == "isIn" else F.coalesce(~x.isin(values), F.lit(False))
-    if tag == "CompoundPredicate":
-        parts = [_predicate(c, replacements) for c in el if _local(c.tag) != "Extension"]
-        op = el.get("booleanOperator")
-        out = parts[0]
-        for p in parts[1:]:
-            if op == "and":
-                out = out & p
-            elif op == "or":
-                out = out | p
-            elif op == "xor":
-                out = out != p
-            else:
-                raise PmmlError(f"compound operator {op!r} is not supported")
-        return out
-    raise PmmlError(f"predicate {tag} is not supported")
-
-
-@dataclass(frozen=True)
-class PmmlTree:
-    """A classification TreeModel compiled to one ``CASE`` Column per class set."""
-
-    root: object
-    classes: tuple[str, ...]
-    replacements: dict
-    fields: tuple[str, ...]
-    last_prediction: bool
-
-    def categories(self) -> list[str]:
-        return list(self.classes)
-
-    def _distribution(self, node, order: list[str]) -> Column | None:
-        dist = {d.get("value"): d for d in node if _local(d.tag) == "ScoreDistribution"}
-        if dist:
-            total = sum(float(d.get("recordCount", "0")) for d in dist.values())
-            probs = [
-                float(dist[c].get("probability")) if c in dist and dist[c].get("probability") is not None
-                else (float(dist[c].get("recordCount", "0")) / total if c in dist and total > 0 else 0.0)
-                for c in order
-            ]
-        elif node.get("score") is not None:
-            probs = [1.0 if c == node.get("score") else 0.0 for c in order]
-        else:
-            return None
-        return F.array(*[F.lit(p) for p in probs])
-
-    def _node(self, node, order: list[str]) -> Column:
-        own = self._distribution(node, order)
-        children = [c for c in node if _local(c.tag) == "Node"]
-        if not children:
-            return own if own is not None else F.lit(None).cast("array<double>")
-        expr = None
-        for child in children:
-            pred = _predicate(_predicate_of(child), self.replacements)
-            sub = self._node(child, order)
-            expr = F.when(pred, sub) if expr is None else expr.when(pred, sub)
-        fallback = own if (self.last_prediction and own is not None) else F.lit(None).cast("array<double>")
-        return expr.otherwise(fallback)
-
-    def probabilities(self, order=None) -> Column:
-        order = list(order) if order else list(self.classes)
-        pred = _predicate(_predicate_of(self.root), self.replacements)
-        return F.when(pred, self._node(self.root, order))
-
-
-def _predicate_of(node):
-    for c in node:
-        if _local(c.tag) in ("True", "False", "SimplePredicate", "SimpleSetPredicate", "CompoundPredicate"):
-            return c
-    raise PmmlError("a tree node has no predicate")
-
-
-def _read_tree(model, inherited: dict) -> PmmlTree:
-    if model.get("functionName") != "classification":
-        raise PmmlError("only classification tree models are supported")
-    replacements, fields = _mining_fields(model)
-    replacements = {**inherited, **replacements}
-    roots = [c for c in model if _local(c.tag) == "Node"]
-    if len(roots) != 1:
-        raise PmmlError("a tree model needs exactly one root node")
-    classes: list[str] = []
-    for el in roots[0].iter():
-        if _local(el.tag) == "ScoreDistribution" and el.get("value") not in classes:
-            classes.append(el.get("value"))
-        if _local(el.tag) == "Node" and el.get("score") is not None and el.get("score") not in classes:
-            classes.append(el.get("score"))
-    last = model.get("noTrueChildStrategy", "returnNullPrediction") == "returnLastPrediction"
-    return PmmlTree(roots[0], tuple(classes), replacements, tuple(fields), last)
-
-
-@dataclass(frozen=True)
-class PmmlEnsemble:
-    """A MiningModel combining classifier segments."""
-
-    segments: tuple
-    weights: tuple[float, ...]
-    method: str
-    fields: tuple[str, ...]
-
-    def categories(self) -> list[str]:
-        seen: list[str] = []
-        for s in self.segments:
-            seen += [c for c in s.categories() if c not in seen]
-        return seen
-
-    def probabilities(self, order=None) -> Column:
-        order = list(order) if order else self.categories()
-        parts = [class_probabilities(s, order) for s in self.segments]
-        n = len(order)
-        if self.method == "majorityVote":
-            votes = [
-                F.when(F.array_position(p, F.array_max(p)) == i + 1, F.lit(w)).otherwise(F.lit(0.0))
-                for p, w in zip(parts, self.weights)
-                for i in range(n)
-            ]
-            per_class = [sum_columns(votes[i::n]) for i in range(n)]
-            total = sum_columns(per_class)
-            return F.array(*[c / total for c in per_class])
-        weighted = self.method == "weightedAverage"
-        per_class = []
-        for i in range(n):
-            terms = [F.get(p, i) * (F.lit(w) if weighted else F.lit(1.0)) for p, w in zip(parts, self.weights)]
-            per_class.append(sum_columns(terms))
-        if self.method == "sum":
-            return F.array(*per_class)
-        denom = sum(self.weights) if weighted else float(len(parts))
-        return F.array(*[c / F.lit(denom) for c in per_class])
-
-
-def sum_columns(cols: list[Column]) -> Column:
-    out = cols[0]
-    for c in cols[1:]:
-        out = out + c
-    return out
-
-
-def _read_mining(model, inherited: dict) -> PmmlEnsemble:
-    if model.get("functionName") != "classification":
-        raise PmmlError("only classification mining models are supported")
-    replacements, fields = _mining_fields(model)
-    replacements = {**inherited, **replacements}
-    seg = [c for c in model if _local(c.tag) == "Segmentation"]
-    if not seg:
-        raise PmmlError("a mining model needs a Segmentation")
-    method = seg[0].get("multipleModelMethod")
-    if method not in ("sum", "average", "weightedAverage", "majorityVote"):
-        raise PmmlError(f"segment combination {method!r} is not supported")
-    segments, weights = [], []
-    for s in seg[0]:
-        if _local(s.tag) != "Segment":
-            continue
-        if _local(_predicate_of(s).tag) != "True":
-            raise PmmlError("only segments with True predicates are supported")
-        inner = [c for c in s if _local(c.tag) in MODEL_ELEMENTS]
-        segments.append(_read_model(inner[0], replacements))
-        weights.append(float(s.get("weight", "1")))
-    return PmmlEnsemble(tuple(segments), tuple(weights), method, tuple(fields))

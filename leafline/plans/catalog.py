@@ -37,11 +37,11 @@ class CatalogEntry:
     document: str | None
 
 
-def load_catalog(catalog: DataFrame) -> dict[str, CatalogEntry]:
-    """Model catalog entries by model name (a bounded collect of a configuration table)."""
+def load_catalog(catalog: DataFrame, limit: int = MAX_CATALOG) -> dict[str, CatalogEntry]:
+    """Model catalog entries by model name; a table of more than ``limit`` rows is refused."""
     rows = collect_bounded(
         catalog.select("model_name", "kind", "class_labels", "num_features", "sparse", "base_score", "document"),
-        MAX_CATALOG,
+        limit,
         "model_catalog",
     )
     return {
@@ -77,13 +77,16 @@ def validate_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> list[t
     return [(r.spec_name, r.model, r.updated_at, validate_spec(r.spec_name, r.spec, kinds)) for r in rows]
 
 
-def current_specs(specs: DataFrame, catalog: dict[str, CatalogEntry]) -> tuple[dict[str, Spec], dict[str, list[str]]]:
+def current_specs(
+    specs: DataFrame, catalog: dict[str, CatalogEntry], limit: int = MAX_SPECS
+) -> tuple[dict[str, Spec], dict[str, list[str]]]:
     """The spec each model runs: its latest valid one by ``updated_at``.
 
     Returns the chosen spec per model and the problems of all invalid specs by
-    model, also of models that run another one.
+    model, also of models that run another one. A table of more than ``limit``
+    specs is refused.
     """
-    rows = collect_bounded(specs.select("spec_name", "model", "spec", "updated_at"), MAX_SPECS, "rule_specs")
+    rows = collect_bounded(specs.select("spec_name", "model", "spec", "updated_at"), limit, "rule_specs")
     kinds = catalog_kinds(catalog)
     chosen: dict[str, tuple[object, str, Spec]] = {}
     skipped: dict[str, list[str]] = {}

@@ -96,7 +96,7 @@ def test_pmml_logistic_regression(spark):
 def test_pmml_other_models_are_refused():
     with pytest.raises(PmmlError, match="NeuralNetwork"):
         read_pmml('<PMML xmlns="http://www.dmg.org/PMML-4_4"><NeuralNetwork functionName="classification"/></PMML>')
-    with pytest.raises(PmmlError):
+    with pytest.raises(PmmlError, match="TreeModel"):
         read_pmml('<PMML xmlns="http://www.dmg.org/PMML-4_4"><TreeModel functionName="classification"/></PMML>')
 
 
@@ -165,46 +165,3 @@ def test_a_large_random_ensemble_scores_in_batches(spark):
             margins[t % 9] += float(np.float32(nodes[(t, n)][9]))
         e = np.exp(np.array(margins) - max(margins))
         assert out[i] == pytest.approx(list(e / e.sum()), rel=1e-9)
-
-
-# A made-up tree model for the test.
-TREE_PMML = """<PMML xmlns="http://www.dmg.org/PMML-4_4" version="4.4"><DataDictionary/>
-<TreeModel functionName="classification" noTrueChildStrategy="returnLastPrediction">
-<MiningSchema><MiningField name="y" usageType="target"/><MiningField name="a"/>
-<MiningField name="b" missingValueReplacement="1"/></MiningSchema>
-<Node score="0"><True/><ScoreDistribution value="0" recordCount="6"/><ScoreDistribution value="1" recordCount="4"/>
-  <Node score="1"><SimplePredicate field="a" operator="lessThan" value="0.5"/>
-    <Node><CompoundPredicate booleanOperator="and"><SimplePredicate field="b" operator="greaterOrEqual" value="2"/>
-      <SimplePredicate field="a" operator="isNotMissing"/></CompoundPredicate>
-      <ScoreDistribution value="0" recordCount="1"/><ScoreDistribution value="1" recordCount="3"/></Node>
-    <Node><SimpleSetPredicate field="b" booleanOperator="isIn"><Array n="2" type="real">0 1</Array></SimpleSetPredicate>
-      <ScoreDistribution value="0" recordCount="2" probability="0.2"/><ScoreDistribution value="1" recordCount="8" probability="0.8"/></Node>
-  </Node>
-</Node></TreeModel></PMML>"""
-
-
-def test_pmml_tree_model(spark):
-    model = read_pmml(TREE_PMML)
-    rows = [(0.1, 3.0), (0.1, None), (0.1, 1.5), (0.9, 0.0), (None, 5.0)]
-    df = spark.createDataFrame(rows, "a double, b double")
-    got = [r[0] for r in df.select(class_probabilities(model, ["0", "1"])).collect()]
-    # (0.1, 3): second level, b >= 2 -> 1/4 vs 3/4; (0.1, null): b replaced by 1 -> isIn -> 0.2/0.8;
-    # (0.1, 1.5): no child holds -> last prediction of the a < 0.5 node (score "1");
-    # (0.9, 0): root distribution; (null, 5): a < 0.5 is false on a missing value -> root distribution.
-    assert got == [pytest.approx([0.25, 0.75]), pytest.approx([0.2, 0.8]), [0.0, 1.0],
-                   pytest.approx([0.6, 0.4]), pytest.approx([0.6, 0.4])]
-
-
-def test_pmml_mining_model_averages_segments(spark):
-    inner_tree = TREE_PMML.split("<DataDictionary/>")[1].split("</PMML>")[0]
-    inner_reg = PMML.split("<DataDictionary/>")[1].split("</PMML>")[0]
-    doc = ('<PMML xmlns="http://www.dmg.org/PMML-4_4" version="4.4"><DataDictionary/>'
-           '<MiningModel functionName="classification"><MiningSchema><MiningField name="y" usageType="target"/>'
-           '</MiningSchema><Segmentation multipleModelMethod="average">'
-           f'<Segment><True/>{inner_tree}</Segment><Segment><True/>{inner_reg}</Segment>'
-           '</Segmentation></MiningModel></PMML>')
-    model = read_pmml(doc)
-    df = spark.createDataFrame([(0.9, 0.0)], "a double, b double")
-    got = df.select(class_probabilities(model, ["0", "1"])).first()[0]
-    p = 1 / (1 + math.exp(-(-1.5 + 0.5 * 0.9 - 2 * 0.0)))
-    assert got == pytest.approx([(0.6 + 1 - p) / 2, (0.4 + p) / 2])
