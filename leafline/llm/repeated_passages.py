@@ -3,7 +3,8 @@
 A gear rolling hash over the bytes of a text marks boundaries that depend on the
 last 16 bytes only, so insertions elsewhere do not move them. From each boundary
 a chunk runs to the first boundary at least MIN_BYTES on. Chunks with equal
-digests in different documents are repeats, and touching ones join into passages.
+digests in different documents are repeats, and touching ones that appear first in
+the same document join into passages.
 """
 
 from __future__ import annotations
@@ -97,20 +98,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end, first_doc_id`` of each passage that another row of ``doc_id, text`` holds too.
 
     ``start`` and ``end`` count bytes of the UTF-8 text. ``first_doc_id`` is the
-    least doc_id that holds the passage's first chunk: the row's own id marks the copy to
-    keep. Rows without a doc_id are compared but not reported; null texts hold
+    least doc_id that holds each chunk of the passage: the row's own id marks the copy to
+    keep, and without the passages that name another row one copy of every text is left.
+    Passages of one row with different ``first_doc_id`` may overlap. Rows without a doc_id are compared but not reported; null texts hold
     no passages. Text repeated only within one document does not count.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").mapInArrow(_chunks, f"doc_id {kind}, digest long, start int, end int, first boolean")
     shared = chunks.where("first").groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id")).where("n > 1")
     hits = chunks.where(F.col("doc_id").isNotNull()).select("doc_id", "digest", "start", "end").join(shared.select("digest", "first_doc_id"), "digest")
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "end")
     earlier = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = hits.withColumn("opens", F.coalesce(earlier < F.col("start"), F.lit(True)).cast("int"))
     spans = fresh.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return spans.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id")).drop("passage")
+    return spans.groupBy("doc_id", "first_doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")).select("doc_id", "start", "end", "first_doc_id")
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

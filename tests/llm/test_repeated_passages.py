@@ -29,6 +29,19 @@ def test_shared_passages_are_found_and_clean_rows_are_not(spark):
             assert len(part) >= r.MIN_BYTES and part[:r.MIN_BYTES] in held[x.first_doc_id].encode()
 
 
+def test_one_copy_is_left_without_the_passages_of_other_rows(spark):
+    rng = random.Random(8)
+    x, y, z = (" ".join("".join(rng.choices("abcdefghi", k=rng.randint(3, 9))) for _ in range(150)) for _ in range(3))
+    left = {1: x + y, 2: x + y + z, 3: y + z}
+    found = r.repeated_passages(spark.createDataFrame(list(left.items()), "doc_id long, text string")).collect()
+    octets = {k: bytearray(t.encode()) for k, t in left.items()}
+    for p in found:
+        if p.first_doc_id != p.doc_id:
+            octets[p.doc_id][p.start:p.end] = b"-" * (p.end - p.start)
+    assert octets[1].decode() == x + y and z in octets[2].decode()
+    assert len(octets[3].replace(b"-", b"")) < 2 * r.MIN_BYTES
+
+
 def test_repeating_patterns_are_cut_too(spark):
     words = ["de", "Whst", "inter", "longerword", "ab cd"]
     rows = [(2 * k + side, f"{side} some{k} words{side} before " + f"{w} " * 150 + f"and {side} after{k}") for k, w in enumerate(words) for side in (0, 1)]
