@@ -22,8 +22,10 @@ TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-#: Mean log-likelihood ratio from which a document is kept.
-MIN_SCORE = -0.1
+#: Added to the counts of each bucket, so that a small trusted distribution says little instead of something wrong.
+SMOOTHING = 20
+#: Mean log-likelihood ratio from which a document is kept; good documents that the table was not fitted on score higher.
+MIN_SCORE = -0.08
 
 
 def split_words(text: Column) -> Column:
@@ -59,11 +61,9 @@ def bucket_scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = staged(every.join(raw, "bucket", "left").join(good, "bucket", "left").na.fill(0), "bucket-counts")
     total = counts.agg(F.sum("good"), F.sum("raw")).first()
-
-    def share(name: str, whole: int) -> Column:
-        return (F.col(name) + 1) / F.lit(float(whole + BUCKETS))
-
-    return counts.select("bucket", F.log(share("good", total[0]) / share("raw", total[1])).alias("score"))
+    # What the trusted texts would count if they were like all others.
+    expected = F.col("raw") * F.lit(total[0] / max(total[1], 1))
+    return counts.select("bucket", F.log((F.col("good") + SMOOTHING) / (expected + SMOOTHING)).alias("score"))
 
 
 def _repeated_starts(order: str) -> Column:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -45,3 +46,15 @@ def test_scores_favour_trusted_words(spark):
 
 def test_no_documents(no_docs, docs):
     assert q.judged(no_docs, docs.select("doc_id"), "q").count() == 0
+
+
+def prose(seed, n=100):
+    """Made-up text of n words; some words are much more common than others."""
+    rng = random.Random(seed)
+    return " ".join(f"w{int(rng.paretovariate(0.5)) % 3000}" for _ in range(n))
+
+
+def test_few_trusted_documents_do_not_reject_the_others(spark):
+    docs = spark.createDataFrame([(k, prose(k)) for k in range(300)], "doc_id long, text string")
+    got = q.judged(docs, docs.where("doc_id < 15").select("doc_id"), "q")
+    assert all(r.q.kept or r.q.base_failed for r in got.collect())
