@@ -45,7 +45,7 @@ def _grams(words: str) -> Column:
 
 
 def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
-    words = texts.select(split_words(F.col("text")).alias("words"))
+    words = texts.select("text").distinct().select(split_words(F.col("text")).alias("words"))
     return words.select(F.explode(_grams("words")).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
 
@@ -54,6 +54,7 @@ def bucket_scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` holds the doc_ids of known good documents; the first
     TRUSTED_DOCUMENTS of them by hash are used. Raw counts cover all of ``docs``.
+    Each distinct text counts once in either, so copies do not make a text look untrusted.
     """
     some = staged(trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS), "trusted-ids")
     good = _bucket_counts(docs.join(F.broadcast(some), "doc_id", "left_semi"), "good")

@@ -58,3 +58,9 @@ def test_few_trusted_documents_do_not_reject_the_others(spark):
     docs = spark.createDataFrame([(k, prose(k)) for k in range(300)], "doc_id long, text string")
     got = q.judged(docs, docs.where("doc_id < 15").select("doc_id"), "q")
     assert all(r.q.kept or r.q.base_failed for r in got.collect())
+
+
+def test_many_copies_of_a_clean_text_are_kept(spark):
+    docs = spark.createDataFrame([(k, prose(min(k, 300))) for k in range(2000)], "doc_id long, text string")
+    got = q.judged(docs, docs.where("doc_id < 200").select("doc_id"), "q")
+    assert all(r.q.kept for r in got.collect() if r.doc_id >= 300)
