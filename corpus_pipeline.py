@@ -14,7 +14,7 @@ from leafline.workspace import fresh_dir
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     verdict = own_column("quality")
-    judged = quality.judged(docs, quality.trusted_ids(spark, base_dir), verdict)
+    judged = quality.judged(docs, quality.trusted_ids(spark, base_dir), verdict, quality.toxic_ids(spark, base_dir))
     return keep_rows(judged, f"{verdict}.kept", docs.columns)
 
 

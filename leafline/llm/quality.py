@@ -3,11 +3,15 @@
 Words and word pairs are hashed into a fixed number of buckets. Two multinomials
 over the buckets, one of trusted documents and one of the whole raw corpus, give
 each bucket a log-likelihood ratio. A document's score is the mean over its words
-and pairs, so long and short texts compare, and a fixed threshold decides.
+and pairs, so long and short texts compare, and a fixed threshold decides. A few
+insults hardly move that mean, so words that mark toxic documents are learned
+from labels, and texts with several of them get a low score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from leafline.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Size of the hashed feature space; the score table has one number for each.
 BUCKETS = 1 << 14
-#: Labelled documents that the trusted distribution is fitted on, at most.
+#: Labelled documents of a kind, trusted or toxic, that are learned from, at most.
 TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -27,6 +31,15 @@ SMOOTHING = 20
 #: Mean log-likelihood ratio from which a document is kept; good documents that the table was not fitted on score higher.
 MIN_SCORE = -0.08
 
+#: A toxic word is in at least so many labelled toxic texts, and in so many times the share of trusted ones.
+MIN_TOXIC_TEXTS = 4
+MIN_TOXIC_RATIO = 20
+#: Toxic words that are looked for, at most; the most frequent count.
+TOXIC_WORDS = 2_000
+#: Different toxic words from which a text is toxic, and the highest score it can get.
+MIN_TOXIC_WORDS = 2
+TOXIC_SCORE = -1.0
+
 
 def split_words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; null texts have none."""
@@ -44,6 +57,11 @@ def _grams(words: str) -> Column:
                     F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("\n")))))
 
 
+def _some(ids: DataFrame) -> DataFrame:
+    """The first TRUSTED_DOCUMENTS distinct doc_ids by hash."""
+    return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+
+
 def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
     words = texts.select("text").distinct().select(split_words(F.col("text")).alias("words"))
     return words.select(F.explode(_grams("words")).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
@@ -56,7 +74,7 @@ def bucket_scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     TRUSTED_DOCUMENTS of them by hash are used. Raw counts cover all of ``docs``.
     Each distinct text counts once in either, so copies do not make a text look untrusted.
     """
-    some = staged(trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS), "trusted-ids")
+    some = staged(_some(trusted), "trusted-ids")
     good = _bucket_counts(docs.join(F.broadcast(some), "doc_id", "left_semi"), "good")
     raw = _bucket_counts(docs, "raw")
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
@@ -67,6 +85,18 @@ def bucket_scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return counts.select("bucket", F.log((F.col("good") + SMOOTHING) / (expected + SMOOTHING)).alias("score"))
 
 
+def toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> list[str]:
+    """Words that are much more common in the texts of ``toxic`` than in those of ``trusted`` (both hold doc_ids)."""
+    ids = staged(_some(toxic).withColumn("toxic", F.lit(True)).union(_some(trusted).withColumn("toxic", F.lit(False))), "labelled-ids")
+    texts = staged(docs.join(F.broadcast(ids), "doc_id").select("toxic", "text").distinct(), "labelled-texts")
+    n_toxic, n_trusted = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    words = texts.select("toxic", F.explode(F.array_distinct(split_words(F.col("text")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+    ratio = F.col("bad") / F.lit(n_toxic + 1) / ((F.col("good") + 1) / F.lit(n_trusted + 1))
+    found = counts.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (ratio >= MIN_TOXIC_RATIO))
+    return [r["word"] for r in found.orderBy(F.desc("bad"), "word").limit(TOXIC_WORDS).collect()]
+
+
 def _repeated_starts(order: str) -> Column:
     """Where the windows start that share their hash with a neighbour in ``order``, which is sorted by hash."""
     twice = F.filter(order, lambda x, k: F.coalesce(F.get(order, k + 1)["h"] == x["h"], F.lit(False))
@@ -74,10 +104,11 @@ def _repeated_starts(order: str) -> Column:
     return F.array_sort(F.transform(twice, lambda x: x["i"]))
 
 
-def judge(docs: DataFrame, scores: DataFrame, into: str) -> DataFrame:
+def judge(docs: DataFrame, scores: DataFrame, into: str, toxic: Sequence[str] = ()) -> DataFrame:
     """``docs`` with a struct ``into``: the counts of the fixed rules, score, base_failed and kept.
 
     Every row is judged on its own whole text; null texts have no words and fail.
+    Texts with MIN_TOXIC_WORDS different words of ``toxic`` score TOXIC_SCORE at most.
     """
     # The score table has a fixed size, so it travels as a constant array inside the plan.
     table = F.split(F.lit(",".join(repr(r["score"]) for r in scores.orderBy("bucket").collect())), ",").cast("array<double>")
@@ -95,6 +126,9 @@ def judge(docs: DataFrame, scores: DataFrame, into: str) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     rows = rows.withColumn(grams, _grams(words))
     score = F.try_divide(F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(table, g)), F.size(grams))
+    if toxic:
+        insults = F.array_intersect(words, F.split(F.lit(" ".join(toxic)), " "))
+        score = F.when(F.size(insults) >= MIN_TOXIC_WORDS, F.least(score, F.lit(TOXIC_SCORE))).otherwise(score)
     rows = rows.withColumn(into, F.struct(
         F.col(n).alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -111,14 +145,20 @@ def trusted_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
-def judged(docs: DataFrame, trusted: DataFrame, into: str) -> DataFrame:
-    """Fit the score table on ``docs`` and judge them by it."""
-    return judge(docs, bucket_scores(docs.select("doc_id", "text"), trusted), into)
+def toxic_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents labelled as toxic but good otherwise, so that they differ from trusted ones in that alone."""
+    return read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 1").select("doc_id")
+
+
+def judged(docs: DataFrame, trusted: DataFrame, into: str, toxic: DataFrame | None = None) -> DataFrame:
+    """Learn scores, and toxic words if ``toxic`` holds the doc_ids of toxic documents, from ``docs`` and judge them."""
+    texts = docs.select("doc_id", "text")
+    return judge(docs, bucket_scores(texts, trusted), into, [] if toxic is None else toxic_words(texts, trusted, toxic))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    quality = judged(docs, trusted_ids(spark, base_dir), "quality")
+    quality = judged(docs, trusted_ids(spark, base_dir), "quality", toxic_ids(spark, base_dir))
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
     return quality.select("doc_id", *[F.col(f"quality.{c}") for c in columns])

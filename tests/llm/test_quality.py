@@ -64,3 +64,12 @@ def test_many_copies_of_a_clean_text_are_kept(spark):
     docs = spark.createDataFrame([(k, prose(min(k, 300))) for k in range(2000)], "doc_id long, text string")
     got = q.judged(docs, docs.where("doc_id < 200").select("doc_id"), "q")
     assert all(r.q.kept for r in got.collect() if r.doc_id >= 300)
+
+
+def test_a_few_insults_reject_a_long_text(spark):
+    # Made up for the test: plain texts, every third one with two insults.
+    rows = [(k, prose(k, 400) + (" you idiot and moron" if k % 3 == 0 else " you and")) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = docs.where("doc_id < 90").select("doc_id")
+    got = q.judged(docs, known.where("doc_id % 3 > 0"), "q", known.where("doc_id % 3 = 0")).collect()
+    assert not any(r.q.base_failed for r in got) and all(r.q.kept == (r.doc_id % 3 > 0) for r in got)
