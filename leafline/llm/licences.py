@@ -1,12 +1,15 @@
 """Find known licence texts by the digest of a canonical form.
 
-Texts that differ only in case, punctuation, spacing, copyright lines or
+Texts that differ only in case, punctuation, spacing, title and copyright lines or
 equivalent spellings have one canonical form. Its digest joins whole texts, and
 each line of a text, to the digests of known licences and licence notices.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,14 @@ from leafline.sources.tables import read_table
 EQUIVALENT = (
     ("licence", "license"), ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("favour", "favor"),
     ("whilst", "while"), ("wilful", "willful"), ("per cent", "percent"), ("acknowledgement", "acknowledgment"),
-    ("organisation", "organization"), ("authorisation", "authorization"), ("merchantibility", "merchantability"),
+    ("organisation", "organization"), ("authorisation", "authorization"), ("https", "http"), ("merchantibility", "merchantability"),
+)
+#: Lines that some copies of a licence have and others lack: copyright, title, "All rights reserved".
+OPTIONAL_LINES = (
+    r"(?m)^[^\p{L}\n]*(?:(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|yyyy|\(c\)|©)[^\n]*|all rights reserved[^\p{L}\n]*"
+    r"|(?:the )?(?:mit|isc|expat|(?:[\w-]+ )?bsd[^\n]{0,30}) licen[sc]e(?: \((?:mit|isc|expat)\))?[^\p{L}\n]*)$"
 )
-#: Full texts and usual notices of common licences.
+#: Short full texts and usual notices of common licences; ``licence_texts`` holds the longer texts.
 KNOWN = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -50,8 +58,8 @@ ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 
 def canonical_lines(text: Column) -> Column:
-    """``text`` in canonical words: one space between words, line ends kept, copyright lines gone."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$", "")
+    """``text`` in canonical words: one space between words, line ends kept, OPTIONAL_LINES gone."""
+    out = F.regexp_replace(F.lower(text), OPTIONAL_LINES, "")
     out = F.regexp_replace(F.replace(out, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT:
         out = F.replace(out, F.lit(spelling), F.lit(usual))
@@ -63,9 +71,19 @@ def canonical_digest(lines: Column) -> Column:
     return content_key(F.trim(F.regexp_replace(lines, r"\s+", " ")))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of the longer licences, also without list numbers and without what follows their terms."""
+    found = []
+    for file in sorted(files("leafline.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, t) for t in dict.fromkeys([text, terms + end, terms, re.sub(r"(?m)^\s*\d\. ", "", text)])]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, text`` of the licences and notices known here."""
-    return spark.createDataFrame(list(KNOWN), "licence string, text string")
+    return spark.createDataFrame([*KNOWN, *full_texts()], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
