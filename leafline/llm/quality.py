@@ -128,7 +128,7 @@ def judge(docs: DataFrame, scores: DataFrame, into: str, toxic: Sequence[str] =
     score = F.try_divide(F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(table, g)), F.size(grams))
     if toxic:
         insults = F.array_intersect(words, F.split(F.lit(" ".join(toxic)), " "))
-        score = F.when(F.size(insults) >= MIN_TOXIC_WORDS, F.least(score, F.lit(TOXIC_SCORE))).otherwise(score)
+        score = F.least(score, F.when(F.size(insults) >= MIN_TOXIC_WORDS, F.lit(TOXIC_SCORE)))  # least() skips nulls
     rows = rows.withColumn(into, F.struct(
         F.col(n).alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
