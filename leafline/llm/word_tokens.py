@@ -84,7 +84,8 @@ def _gather(ids: np.ndarray, counts: np.ndarray, order: np.ndarray) -> tuple[np.
 
 def _encode_block(texts: pa.Array, path: str) -> list[np.ndarray]:
     # Marks between a letter and white space are encoded apart from it anyway, so part them and meet fewer distinct pieces.
-    apart = pc.replace_substring_regex(texts, r"(\pL)([!#$%&*),.:;?]+)(\s|$)", r"\1 \2\3")
+    # Only after letters that normalization leaves whole: a combining mark that it splits off belongs to the marks that follow.
+    apart = pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-įı-ň])([!#$%&*),.:;?]+)(\s|$)", r"\1 \2\3")
     words = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
     pieces = words.flatten().dictionary_encode()
     ids, taken = _gather(*_piece_ids(pieces.dictionary, path), pieces.indices.to_numpy())
