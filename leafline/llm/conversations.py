@@ -44,7 +44,7 @@ FINE, TRUNCATED, DOOMED = range(3)
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 NEVER = 1 << 40
 #: Turns that are worked on at a time.
-BLOCK_TURNS = 1 << 17
+BLOCK_TURNS = 1 << 14
 
 
 class Table(NamedTuple):

@@ -184,15 +184,26 @@ def _near_sets(sizes: np.ndarray, data: list[bytes], left: np.ndarray) -> list[t
 
 
 def _leaf_links(compare: Callable[[np.ndarray, list[bytes], np.ndarray], list[tuple[int, int]]]):
-    """A mapper from leaves, ``members`` of (name, size, data, left), to links ``a, b`` of names."""
+    """A mapper from ``leaf, name, size, data, left``, sorted by leaf, to links ``a, b`` of names."""
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        rest = None
         for batch in batches:
-            members = batch.column("members")
-            offsets = members.offsets.to_numpy() - members.offsets[0].as_py() if len(members) else [0]
-            names, sizes, data, left = members.flatten().flatten()
-            sizes, left, pairs = sizes.to_numpy(), left.to_numpy(zero_copy_only=False), []
-            for a, b in zip(offsets[:-1], offsets[1:]):
+            rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            leaves = rows.column("leaf").to_numpy()
+            last = int(np.searchsorted(leaves, leaves[-1])) if len(leaves) else 0
+            if last:
+                yield rows.slice(0, last)
+            rest = rows.slice(last)
+        if rest is not None:
+            yield rest
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_leaves(batches):
+            leaves, sizes, left = (rows.column(c).to_numpy() for c in ("leaf", "size", "left"))
+            names, data, pairs = rows.column("name").combine_chunks(), rows.column("data"), []
+            edges = np.concatenate([[0], np.flatnonzero(leaves[1:] != leaves[:-1]) + 1, [len(leaves)]])
+            for a, b in zip(edges[:-1], edges[1:]):
                 pairs += [(a + i, a + j) for i, j in compare(sizes[a:b], data.slice(a, b - a).to_pylist(), left[a:b])]
             one, other = np.array(pairs, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([names.take(pa.array(one)), names.take(pa.array(other))], names=["a", "b"])
@@ -216,9 +227,8 @@ def _possible_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     every = staged(every.withColumn("leaf", F.monotonically_increasing_id()), "distinct-leaves")
     rows = every.select("leaf", F.explode("points").alias("point"), F.lit(True).alias("left")).unionByName(
         every.select("leaf", F.explode("others").alias("point"), F.lit(False).alias("left")))
-    member = F.struct("point", "n_shingles", "counts", "left")
-    filled = rows.join(points, "point").groupBy("leaf").agg(F.collect_list(member).alias("members"))
-    return filled.select("members").mapInArrow(_leaf_links(_near_counts), "a long, b long")
+    filled = rows.join(points, "point").select("leaf", F.col("point").alias("name"), F.col("n_shingles").alias("size"), F.col("counts").alias("data"), "left")
+    return filled.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(_leaf_links(_near_counts), "a long, b long")
 
 
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
@@ -231,17 +241,19 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
         for batch in batches:
             found = [s.astype("<u8").tobytes() for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "family", "block")] + [pa.array([len(s) // 8 for s in found], pa.int64()), pa.array(found, pa.binary())],
-                                             names=["doc_id", "family", "block", "size", "shingles"])
+                                             names=["name", "family", "block", "size", "data"])
 
     rows = docs.join(placed.drop("n_shingles"), "doc_id").select("doc_id", "text", "family", "block")
-    rows = rows.mapInArrow(sets, f"doc_id {kind}, family long, block long, size long, shingles binary").where("size > 0")
-    member = F.struct("doc_id", "size", "shingles", F.lit(True).alias("left"))
-    blocks = staged(rows.groupBy("family", "block").agg(F.collect_list(member).alias("members"), F.min("size").alias("least"), F.max("size").alias("most")), "blocks")
-    right = blocks.select("family", F.col("block").alias("next"), F.col("least").alias("next_least"),
-                          F.transform("members", lambda m: m.withField("left", F.lit(False))).alias("others"))
+    rows = staged(rows.mapInArrow(sets, f"name {kind}, family long, block long, size long, data binary").where("size > 0"), "sets")
+    blocks = rows.groupBy("family", "block").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+    right = blocks.select("family", F.col("block").alias("next"), F.col("least").alias("next_least"))
     across = blocks.join(right, "family").where((F.col("block") < F.col("next")) & (MIN_PERCENT * F.col("next_least") <= 100 * F.col("most")))
-    every = blocks.where(F.size("members") > 1).select("members").unionByName(across.select(F.concat("members", "others").alias("members")))
-    return every.mapInArrow(_leaf_links(_near_sets), f"a {kind}, b {kind}")
+    every = blocks.where("n > 1").select("family", "block", F.lit(None).cast("long").alias("next")).unionByName(across.select("family", "block", "next"))
+    every = staged(every.withColumn("leaf", F.monotonically_increasing_id()), "block-pairs")
+    sides = every.select("leaf", "family", "block", F.lit(True).alias("left")).unionByName(
+        every.where("next IS NOT NULL").select("leaf", "family", F.col("next").alias("block"), F.lit(False).alias("left")))
+    members = rows.join(sides, ["family", "block"]).select("leaf", "name", "size", "data", "left")
+    return members.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(_leaf_links(_near_sets), f"a {kind}, b {kind}")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
