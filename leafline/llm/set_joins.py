@@ -1,7 +1,7 @@
 """Documents that share most of their word shingles, found through vectors of group counts.
 
 A document is the set of its distinct five-word shingles. Shingles are hashed to
-GROUPS groups, and the counts of a set's shingles by group are a point: two sets
+GROUPS groups or, for large sets, to one group for every one or two shingles, and the counts of a set's shingles by group are a point: two sets
 share at most the sum of the lesser count in each group. Leaves of up to
 LEAF_POINTS points carry the greatest count of each group; two leaves whose
 summed minima are too small are passed over as a whole, then points are compared
@@ -33,10 +33,11 @@ from leafline.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Sets link from this similarity on, in percent.
 MIN_PERCENT = 80
+#: Groups that shingles are hashed to, at least (a power of two).
 GROUPS = 256
 LEAF_POINTS = 512
 #: Shingles in a block of sets that are compared in one task.
-BLOCK_SHINGLES = 50_000
+BLOCK_SHINGLES = 400_000
 #: Bytes of text worked on at a time.
 BLOCK_BYTES = 8_000_000
 #: Least set sizes of each size class; members of linked pairs are in one class or in neighbouring ones.
@@ -79,7 +80,8 @@ def _content(shingles: np.ndarray) -> bytes:
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
     """Shingles in each group; 255 stands for more, too."""
-    return np.minimum(np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS), 255).astype(np.uint8)
+    groups = max(GROUPS, 1 << (len(shingles) // 2).bit_length())
+    return np.minimum(np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups), 255).astype(np.uint8)
 
 
 def slice_keys(shingles: np.ndarray) -> np.ndarray:
@@ -147,8 +149,10 @@ def joining_pairs(left: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarr
 
 def _near_counts(sizes: np.ndarray, data: list[bytes], left: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of points whose summed minima allow a link."""
-    counts = np.frombuffer(b"".join(data), np.uint8).reshape(-1, GROUPS)
-    open_ended = (counts == 255).any(1)
+    open_ended = np.array([b"\xff" in d for d in data])
+    # Vectors of different width meet in the groups of the narrowest one.
+    width = min(map(len, data), default=GROUPS)
+    counts = np.array([np.frombuffer(d, np.uint8).reshape(-1, width).sum(0, dtype=np.uint16) for d in data])
 
     def possible(shared: np.ndarray, both: np.ndarray) -> np.ndarray:
         return (100 + MIN_PERCENT) * shared >= MIN_PERCENT * both

@@ -33,7 +33,7 @@ def near_copies(rng, base, n, changes):
     return found
 
 
-@pytest.mark.parametrize("leaf, block", [(512, 50_000), (4, 300)])
+@pytest.mark.parametrize("leaf, block", [(512, 400_000), (4, 300)])
 def test_groups_match_a_comparison_of_all_pairs(spark, texts, monkeypatch, leaf, block):
     monkeypatch.setattr(s, "LEAF_POINTS", leaf)
     monkeypatch.setattr(s, "BLOCK_SHINGLES", block)
@@ -41,7 +41,7 @@ def test_groups_match_a_comparison_of_all_pairs(spark, texts, monkeypatch, leaf,
     words = [f"w{k}" for k in range(500)]
     every = list(texts) + ["A b c d", "a B c d", "a b c", "a b c d e", "one", "one two"]
     passage = " ".join(rng.choices(words, k=60))
-    for size, changes in ((6, 1), (12, 1), (30, 3), (120, 9), (400, 20), (1500, 60)):
+    for size, changes in ((6, 1), (12, 1), (30, 3), (120, 9), (400, 20), (1500, 60), (9000, 300)):
         every += near_copies(rng, rng.choices(words, k=size), 25, changes)
         every += [" ".join(rng.choices(words, k=size)) + " " + passage for _ in range(4)]
     rng.shuffle(every)
