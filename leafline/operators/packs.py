@@ -7,6 +7,8 @@ row per task instead of one huge group.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -245,8 +247,11 @@ def numeric_equality_filter(spark: SparkSession, base_dir: str, value: float = 3
     parts = split_packed("features_str")
     level = F.get(parts, spec.fields.index("house_level"))
     rows = packs_of_model(packs(spark, base_dir), "risk_score").where(F.size(parts) == len(spec.fields))
-    number = F.when(is_decimal(level), level.try_cast("decimal(38,18)"))
-    return rows.where(F.coalesce(number == F.lit(value).cast("decimal(38,18)"), F.lit(False))).select(
+    # Casts round, so the digits have to be the same too, apart from zeros at either end.
+    digits = F.regexp_replace(F.regexp_replace(level, "[eE].*|[^0-9]", ""), "^0+|0+$", "")
+    wanted = "".join(map(str, Decimal(repr(value)).as_tuple().digits)).strip("0")
+    same = F.when(is_decimal(level), (level.try_cast("double") == F.lit(float(value))) & (digits == wanted))
+    return rows.where(F.coalesce(same, F.lit(False))).select(
         "id", "dt", level.alias("house_level")
     )
 

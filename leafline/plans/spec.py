@@ -21,6 +21,7 @@ read once on the driver; the tree they describe becomes Column expressions.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Union
@@ -109,6 +110,10 @@ class Spec:
         return self.source[1] if len(self.source) > 1 else self.model
 
 
+#: A decimal number, as in packed fields: no NaN, infinity or digit separators.
+NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
 def _items(text: str) -> list[str]:
     return [t.strip() for t in text.split(",")]
 
@@ -120,11 +125,9 @@ def parse_leaf(text: str) -> Leaf:
     if kind == "generalrule":
         if len(items) != 3 or not items[1]:
             raise ValueError(f"leaf {text!r} must be 'GeneralRule, <field>, <confidence>'")
-        try:
-            confidence = float(items[2])
-        except ValueError:
-            raise ValueError(f"leaf {text!r} has a confidence that is not a number") from None
-        return FieldLeaf(items[1], confidence)
+        if not NUMBER.fullmatch(items[2]):
+            raise ValueError(f"leaf {text!r} has a confidence that is not a decimal number")
+        return FieldLeaf(items[1], float(items[2]))
     if kind == "modelrule":
         model_kind = items[1].lower() if len(items) > 1 else ""
         if model_kind == "xgboost":
@@ -193,6 +196,8 @@ def check_tree(node: Node | None, schema: set[str], catalog: dict[str, str] | No
             continue
         if isinstance(n, Branch):
             if isinstance(n.condition, str) and n.condition.strip():
+                if "(" in n.condition:
+                    problems.append(f"condition at {path}: uses parentheses")
                 try:
                     expr = parse_condition(n.condition)
                     problems.extend(f"condition at {path}: {p}" for p in check_condition(expr, schema))

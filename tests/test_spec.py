@@ -11,13 +11,13 @@ def test_leaf_forms():
     assert parse_leaf(" GeneralRule , jr_age , 0.99 ") == FieldLeaf("jr_age", 0.99)
     assert parse_leaf("ModelRule, xgboost, vector, age_applist_v3") == ModelLeaf("xgboost", "age_applist_v3", "vector")
     assert parse_leaf("modelrule, PMML, risk_lr_v7") == ModelLeaf("pmml", "risk_lr_v7")
-    for bad in ["TagRule, a, 1", "GeneralRule, a, high", "ModelRule, Forest, m", "GeneralRule, a"]:
+    for bad in ["TagRule, a, 1", "GeneralRule, a, high", "GeneralRule, a, nan", "GeneralRule, a, inf", "GeneralRule, a, 1_0", "ModelRule, Forest, m", "GeneralRule, a"]:
         with pytest.raises(ValueError):
             parse_leaf(bad)
 
 
 def test_a_draft_spec_is_rejected_with_every_reason():
-    # A made-up draft with several mistakes.
+    # A shortened copy of the stored draft, with its mistakes.
     draft = json.dumps({
         "schema": "id, jr_age, xinan_age",
         "source": "feature_packs, age_group",
@@ -51,6 +51,13 @@ def test_model_kind_must_match_the_catalog():
     assert any("catalog" in p for p in validate_spec("x", spec2, CATALOG))
 
 
+def test_parentheses_are_rejected():
+    spec = json.dumps({"schema": "id, a, b", "source": "t, m", "sink": "t, m",
+                       "rules": {"rule": "(a != null) && b != null", "left": {"rule": "GeneralRule, a, 1"}}})
+    assert any("parentheses" in p for p in validate_spec("x", spec))
+    assert validate_spec("x", spec.replace("(", "").replace(")", "")) == []
+
+
 def test_missing_and_null_children_drop():
     spec = json.dumps({"schema": "id, a", "source": "t, m", "sink": "t, m",
                        "rules": {"rule": "a != null", "left": {"rule": "GeneralRule, a, 1"}, "right": None}})
