@@ -11,15 +11,15 @@ from leafline.llm.frames import staged
 def _stars(pairs: DataFrame, smaller_side: bool) -> DataFrame:
     """One contraction: hang neighbours of each node on the least node around it.
 
-    The least neighbour is an aggregate joined back, so a node with very many
-    neighbours never meets them in one task.
+    The least neighbour is joined back from a written table. An aggregate within the
+    same stage would keep all neighbours of a node in one task.
     """
     if smaller_side:
         around = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
     else:
         around = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).select(
             F.col("a").alias("node"), F.col("b").alias("near"))
-    least = around.groupBy("node").agg(F.min("near").alias("root")).withColumn("root", F.least("root", "node"))
+    least = staged(around.groupBy("node").agg(F.min("near").alias("root")).withColumn("root", F.least("root", "node")), "least-neighbours")
     hung = around.join(least, "node")
     if smaller_side:
         hung = hung.select(F.col("near").alias("a"), F.col("root").alias("b")).unionByName(

@@ -34,8 +34,6 @@ MIN_SCORE = -0.08
 #: A toxic word is in at least so many labelled toxic texts, and in so many times the share of trusted ones.
 MIN_TOXIC_TEXTS = 4
 MIN_TOXIC_RATIO = 20
-#: Toxic words that are looked for, at most; the most frequent count.
-TOXIC_WORDS = 2_000
 #: Different toxic words from which a text is toxic, and the highest score it can get.
 MIN_TOXIC_WORDS = 2
 TOXIC_SCORE = -1.0
@@ -86,7 +84,10 @@ def bucket_scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> list[str]:
-    """Words that are much more common in the texts of ``toxic`` than in those of ``trusted`` (both hold doc_ids)."""
+    """Words that are much more common in the texts of ``toxic`` than in those of ``trusted`` (both hold doc_ids).
+
+    All of them count; TRUSTED_DOCUMENTS bounds the texts that they come from.
+    """
     ids = staged(_some(toxic).withColumn("toxic", F.lit(True)).union(_some(trusted).withColumn("toxic", F.lit(False))), "labelled-ids")
     texts = staged(docs.join(F.broadcast(ids), "doc_id").select("toxic", "text").distinct(), "labelled-texts")
     n_toxic, n_trusted = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -94,7 +95,7 @@ def toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> list[s
     counts = words.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     ratio = F.col("bad") / F.lit(n_toxic + 1) / ((F.col("good") + 1) / F.lit(n_trusted + 1))
     found = counts.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (ratio >= MIN_TOXIC_RATIO))
-    return [r["word"] for r in found.orderBy(F.desc("bad"), "word").limit(TOXIC_WORDS).collect()]
+    return [r["word"] for r in found.orderBy(F.desc("bad"), "word").collect()]
 
 
 def _repeated_starts(order: str) -> Column:

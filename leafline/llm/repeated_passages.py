@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from leafline.llm.frames import staged
 from leafline.sources.tables import read_table
 
 #: Shortest chunk, about 25 words: a repeated passage of 50 words holds a whole chunk almost surely.
@@ -106,7 +107,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").mapInArrow(_chunks, f"doc_id {kind}, digest long, start int, end int, first boolean")
     shared = chunks.where("first").groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id")).where("n > 1")
-    hits = chunks.where(F.col("doc_id").isNotNull()).select("doc_id", "digest", "start", "end").join(shared.select("digest", "first_doc_id"), "digest")
+    # Written first, so that the join can split a passage that very many documents share.
+    shared = staged(shared.select("digest", "first_doc_id"), "shared-chunks")
+    hits = chunks.where(F.col("doc_id").isNotNull()).select("doc_id", "digest", "start", "end").join(shared, "digest")
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "end")
     earlier = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = hits.withColumn("opens", F.coalesce(earlier < F.col("start"), F.lit(True)).cast("int"))

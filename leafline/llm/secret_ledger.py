@@ -79,9 +79,14 @@ def update_ledger(texts: DataFrame, ledger: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == RULES_VERSION).dropDuplicates(["blob"])
 
 
+def _findings(docs: DataFrame, ledger: str) -> DataFrame:
+    """``blob, spans`` of texts that hold secrets, written first so that joins can split a text with very many copies."""
+    return staged(update_ledger(docs, ledger).where(F.size("spans") > 0).select("blob", "spans"), "findings")
+
+
 def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``doc_id, secrets`` for every row of ``docs``: spans of (start, rank of the kind, end)."""
-    findings = update_ledger(docs, ledger).where(F.size("spans") > 0).select("blob", F.col("spans").alias("secrets"))
+    findings = _findings(docs, ledger).select("blob", F.col("spans").alias("secrets"))
     rows = docs.select("doc_id", content_key("text").alias("blob")).join(findings, "blob", "left")
     return rows.select("doc_id", F.coalesce("secrets", F.array().cast(SPANS)).alias("secrets"))
 
@@ -93,7 +98,7 @@ def redact_secrets(docs: DataFrame, ledger: str, mask: str = "[REDACTED]") -> Da
     of the new text. Texts without secrets, null ones included, are unchanged.
     """
     blob, spans, state = own_column("blob"), own_column("spans"), own_column("state")
-    findings = update_ledger(docs, ledger).where(F.size("spans") > 0).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
+    findings = _findings(docs, ledger).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
     rows = docs.withColumn(blob, content_key("text")).join(findings, blob, "left")
     begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("end"))
 
