@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from leafline.operators import apps, calibration, drift, labels, packs, profiles, trees
+from leafline.operators import apps, calibration, drift, labels, packs, profiles, timelines, trees
 
 CASES = {
     "age_tree_labels": (trees.age_tree_labels, trees.AGE_TREE_LABELS_SQL),
@@ -42,6 +42,7 @@ CASES = {
     "age_spec_recalibration": (calibration.age_spec_recalibration, calibration.AGE_RECALIBRATION_SQL),
     "risk_feature_shift": (drift.risk_feature_shift, drift.RISK_FEATURE_SHIFT_SQL),
     "label_history_periods": (profiles.label_history_periods, profiles.LABEL_HISTORY_SQL),
+    "label_at_delivery": (timelines.label_at_delivery, timelines.LABEL_AT_DELIVERY_SQL),
     "user_profile_table": (profiles.user_profile_table, profiles.USER_PROFILES_SQL),
 }
 
