@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.llm.frames import content_key, staged
+from leafline.llm.frames import content_key, staged, using
 from leafline.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -21,6 +21,8 @@ WINDOW_WORDS = 13
 RARE_WORDS = 2
 #: Words by which rare words may drift from their places in an item and still be near.
 NEAR_WORDS = 8
+#: Words of a text that one alignment is compared with at a time.
+BLOCK_WORDS = 512
 #: A document is contaminated when at least one word in so many is part of a passage.
 CONTAMINATED_SHARE = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -84,6 +86,15 @@ def _alignments(shifted: DataFrame, items: DataFrame) -> DataFrame:
     return agreed.where(F.col("n") >= F.least(F.lit(RARE_WORDS), F.col("width"))).select("blob", "item", "shift")
 
 
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """``blob, block, held``: the words of each text in blocks, each long enough for the windows that start in it."""
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - 1), F.lit(BLOCK_WORDS))
+        return F.transform(starts, lambda s: F.slice(words, s + 1, BLOCK_WORDS + WINDOW_WORDS - 1))
+
+    return texts.select("blob", F.posexplode(using(words_of("text"), cut)).alias("block", "held"))
+
+
 def find_passages(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact and near matches of items in texts.
 
@@ -96,15 +107,16 @@ def find_passages(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFr
     aligned = staged(_alignments(shifted, items), "alignments")
     hit = staged(aligned.select("blob").distinct(), "hit-texts")
     held = texts.select(content_key("text").alias("blob"), "text").join(hit, "blob", "left_semi").dropDuplicates(["blob"])
-    pairs = held.select("blob", words_of("text").alias("held")).join(aligned, "blob")
-    # Only the part of the text beside the item travels on; it starts at the first word that both have.
-    first = F.greatest(F.lit(0), -F.col("shift"))
-    beside = pairs.select("blob", "item", "shift", first.alias("first"), F.col("held"))
-    both = beside.join(items, "item").withColumn("part", F.slice("held", F.col("shift") + F.col("first") + 1, F.size("words"))).drop("held")
-    last = F.least(F.size("words") - F.col("width"), F.col("first") + F.size("part") - F.col("width"))
-    starts = F.when(last >= F.col("first"), F.sequence("first", last)).otherwise(F.array().cast("array<int>"))
-    same = F.filter("starts", lambda s: F.slice("part", s - F.col("first") + 1, F.col("width")) == F.slice("words", s + 1, F.col("width")))
-    found = both.withColumn("starts", starts).withColumn("starts", same).where(F.size("starts") > 0)
+    n_windows = F.size("words") - F.col("width")
+    # An alignment meets only the blocks of the text that its windows start in.
+    spots = [F.floor(F.greatest(F.lit(0), F.col("shift") + at) / BLOCK_WORDS).cast("int") for at in (F.lit(0), n_windows)]
+    wanted = aligned.join(items, "item").where(F.col("shift") + n_windows >= 0).withColumn("block", F.explode(F.sequence(*spots)))
+    both = wanted.join(word_blocks(held), ["blob", "block"]).withColumn("offset", F.col("block") * BLOCK_WORDS - F.col("shift"))
+    first, last = F.greatest(F.lit(0), F.col("offset")), F.least(n_windows, F.col("offset") + BLOCK_WORDS - 1)
+    part = F.slice("held", first - F.col("offset") + 1, last - first + F.col("width"))
+    beside = both.select("blob", "item", "shift", "width", "words", first.alias("first"), last.alias("last"), part.alias("part"))
+    same = F.filter(F.sequence("first", "last"), lambda s: F.slice("part", s - F.col("first") + 1, F.col("width")) == F.slice("words", s + 1, F.col("width")))
+    found = beside.withColumn("starts", same).where(F.size("starts") > 0)
     exact = found.select("blob", "item", F.transform("starts", lambda s: s + F.col("shift")).alias("starts"), "width")
     return exact, near_matches(shifted, rare)
 

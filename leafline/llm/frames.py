@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +35,8 @@ def own_column(name: str) -> str:
 def content_key(text: Column | str) -> Column:
     """SHA-256 of a text (null counts as empty), as 32 bytes."""
     return F.unhex(F.sha2(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), 256))
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it in a loop over elements."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from leafline.llm.frames import content_key, own_column, path_exists, staged
+from leafline.llm.frames import content_key, own_column, path_exists, staged, using
 from leafline.sources.tables import read_table
 from leafline.workspace import fresh_dir
 
@@ -25,6 +25,8 @@ RULES = (
 )
 #: Name this anew whenever RULES change, so that every text is scanned again.
 RULES_VERSION = "1"
+#: Code points of the blocks that a text is masked in.
+TEXT_BLOCK = 4096
 KINDS = [kind for kind, *_ in RULES]
 SPANS = "array<struct<start:bigint,rank:int,end:bigint>>"
 LEDGER = f"blob binary, rules string, spans {SPANS}"
@@ -91,30 +93,44 @@ def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     return rows.select("doc_id", F.coalesce("secrets", F.array().cast(SPANS)).alias("secrets"))
 
 
+def _kept_parts(findings: DataFrame) -> DataFrame:
+    """``blob, parts, rest``: what stands before each secret, and where the text after the last one starts.
+
+    Secrets that overlap an earlier one leave nothing between them.
+    """
+    spans = findings.select("blob", F.explode("spans").alias("s")).select("blob", "s.start", "s.end", "s.rank")
+    earlier = Window.partitionBy("blob").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1)
+    after = spans.withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0).cast("long")))
+    part = F.when(F.col("start") >= F.col("after"), F.struct(F.col("after").alias("start"), F.col("start").alias("end")))
+    return after.groupBy("blob").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("end").alias("rest"))
+
+
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text in blocks of TEXT_BLOCK, reading only the blocks between."""
+    first = F.floor(start / TEXT_BLOCK).cast("int")
+    near = F.slice(blocks, first + 1, F.floor(end / TEXT_BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), (start - first * TEXT_BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+
 def redact_secrets(docs: DataFrame, ledger: str, mask: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and columns stay.
 
     Overlapping secrets become one mask. ``n_chars``, if present, is the length
     of the new text. Texts without secrets, null ones included, are unchanged.
+    The work for a text grows with its length and its secrets, not their product.
     """
-    blob, spans, state = own_column("blob"), own_column("spans"), own_column("state")
-    findings = _findings(docs, ledger).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
-    rows = docs.withColumn(blob, content_key("text")).join(findings, blob, "left")
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("end"))
-
-    def step(acc: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), (acc["end"] + 1).cast("int"), (span["start"] - acc["end"]).cast("int"))
-        return F.struct(F.when(span["start"] >= acc["end"], F.concat(acc["out"], kept, F.lit(mask))).otherwise(acc["out"]).alias("out"),
-                        F.greatest(acc["end"], span["end"]).alias("end"))
-
-    rows = rows.withColumn(state, F.when(F.col(spans).isNotNull(), F.aggregate(spans, begin, step)))
-    rest = F.substring(F.col("text"), (F.col(state)["end"] + 1).cast("int"), F.length("text"))
-    masked = F.when(F.col(state).isNotNull(), F.concat(F.col(state)["out"], rest)).otherwise(F.col("text"))
-    rows = rows.withColumn("text", masked)
+    blob, parts, rest, masked = own_column("blob"), own_column("parts"), own_column("rest"), own_column("masked")
+    kept = staged(_kept_parts(_findings(docs, ledger)), "kept-parts").toDF(blob, parts, rest)
+    rows = docs.withColumn(blob, content_key("text")).join(kept, blob, "left")
+    last = F.struct(F.col(rest).alias("start"), F.length("text").cast("long").alias("end"))
+    source = F.struct(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0)).alias("blocks"),
+                      F.concat(F.col(parts), F.array(last)).alias("parts"))
+    pieces = using(source, lambda s: F.transform(s["parts"], lambda p: _cut(s["blocks"], p["start"], p["end"])))
+    rows = rows.withColumn(masked, F.when(F.col(parts).isNotNull(), F.array_join(pieces, mask)))
+    changed = {"text": F.coalesce(masked, "text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(F.col(state).isNotNull(), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length(masked).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return rows.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,6 +38,19 @@ def test_matches_a_plain_search(spark, docs, texts):
         assert r.n_items == len(r["items"])
 
 
+def test_passages_across_blocks_of_long_texts(spark):
+    rng = random.Random(9)
+    item = [f"w{k}" for k in range(700)]
+    fill = [rng.choice(["the", "of", "anner"]) for _ in range(3000)]
+    size = c.BLOCK_WORDS
+    made = [fill[:size - k] + item[:n] + fill[:40] for k, n in ((1, 13), (12, 13), (13, 13), (0, 14), (5, 12), (7, 700))] + [item[300:] + fill, fill]
+    rows = [(k, " ".join(m)) for k, m in enumerate(made)]
+    benchmark = [(1, " ".join(item)), (2, "the"), (3, "of the")]
+    got = c.contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    for r in got:
+        assert (r.n_words, r.n_hit, r["items"], r.contaminated) == expected(rows[r.doc_id][1], benchmark), r.doc_id
+
+
 def test_near_matches_are_counted_apart(spark):
     item = [f"w{k}" for k in range(40)]
     changed = ["other" if k % 6 == 5 else w for k, w in enumerate(item)]
