@@ -260,7 +260,8 @@ def with_sparse_vector(
     read it instead of parsing the text again. ``where`` limits parsing to the
     rows that need it (others get ``ok`` false and a null vector). The dense
     expansion runs vectorized over Arrow batches (see
-    :mod:`leafline.functions.arrow_vectors`); ``dense=None`` skips it, and
+    :mod:`leafline.functions.arrow_vectors`), where a valid vector too large to
+    expand keeps ``ok`` true and gets a null vector; ``dense=None`` skips it, and
     ``pairs`` keeps the parsed pairs of valid rows under that name instead,
     for consumers (such as the tree scorer) that read sparse input directly.
     """

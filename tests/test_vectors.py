@@ -169,3 +169,20 @@ def test_pack_vectors_against_python(spark, data_dir):
         want.append((r.id, r.dt, dense is not None, dense))
     got = [tuple(r) for r in decode_pack_vectors(spark, base).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_huge_declared_sizes_leave_other_rows_alone(spark):
+    from leafline.functions.arrow_vectors import MAX_SLOTS
+    from leafline.functions.vectors import with_sparse_vector
+
+    wide = 5_000_000
+    texts = {1: "[[-1,4],[1,1],[1,7],[3.9,2]]", 2: "[[-1,3000000000],[2999999999,5]]", 3: "[[-1,1e15],[1e14,5],[0,1]]", 4: "[[-1,2],[0,3]]",
+             5: f"[[-1,{MAX_SLOTS + 1}]]", 10: "[[-1,0]]", **{k: f"[[-1,{wide}],[{wide - k},{k}]]" for k in range(6, 10)}}
+    rows = spark.createDataFrame(list(texts.items()), "k int, vector string").coalesce(1)
+    found = with_sparse_vector(rows, "vector").selectExpr("k", "vector_ok", "size(dense) n", "array_max(dense) top", "slice(dense, 1, 4) head",
+                                                          "try_element_at(dense, -k) last").collect()
+    got = {r.k: r for r in found}
+    assert all(r.vector_ok for r in found)
+    assert got[1].head == [0, 7, 0, 2] and got[4].head == [3, 0] and got[10].head == []
+    assert all(got[k].head is None for k in (2, 3, 5))
+    assert all((got[k].n, got[k].top, got[k].last) == (wide, k, k) for k in range(6, 10))
