@@ -2,9 +2,10 @@
 
 A ledger remembers the outcome of every distinct packed row (by a digest of its
 id and features) under the spec that scored it. A run looks rows up there, scores
-the ones it lacks and appends them. Partitions whose rows have changed since they
-were last written are then replaced from the ledger, so the result equals a full
-run while models see each row once. Another spec text makes all rows new.
+the ones it lacks and appends them, in one pass over the packed table. Partitions
+whose rows have changed since they were last written are then replaced from the
+outcomes of that pass, so the result equals a full run while models see each row
+once. Another spec text makes all rows new.
 
 The ledger is a folder on shared storage with two tables: ``rows`` (outcomes) and
 ``partitions`` (how many rows a partition was last written from). A run that stops
@@ -42,7 +43,8 @@ PARTITIONS = "model string, dt string, spec string, n long, written long"
 
 def row_key() -> Column:
     """SHA-256 of a packed row's id and features; missing features differ from empty ones."""
-    return F.unhex(F.sha2(F.to_json(F.struct("id", "features_str")), 256))
+    # Never null, as Spark can tell from the default: joins then need no filter, which would compute the digest again.
+    return F.coalesce(F.unhex(F.sha2(F.to_json(F.struct("id", "features_str")), 256)), F.lit(b""))
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -51,16 +53,31 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
 
 
-def _label_new_rows(rows: DataFrame, spec: Spec, digest: str, store: ModelStore, ledger: str, run: str) -> None:
-    """Score the rows that the ledger lacks, each distinct one once, and append them."""
-    known = _read(rows.sparkSession, f"{ledger}/rows", ROWS).where((F.col("model") == spec.model) & (F.col("spec") == digest))
-    fresh = rows.join(known.select("dt", "row_key"), ["dt", "row_key"], "left_anti").dropDuplicates(["dt", "row_key"])
-    labelled = label_packs(fresh, spec, store, keep=("id", "dt", "row_key"))
-    outcome = labelled.select("row_key", F.lit(digest).alias("spec"), F.lit(run).alias("run"), *LABEL_COLUMNS[1:], "reason", "_emit", F.lit(spec.model).alias("model"), "dt")
-    outcome.write.mode("append").partitionBy("model", "dt").parquet(f"{ledger}/rows")
+def _label_rows(rows: DataFrame, spec: Spec, digest: str, store: ModelStore, ledger: str, run: str, stage: str) -> DataFrame:
+    """Outcomes of all rows, by day: known ones from the ledger, the others scored once each and appended to it.
+
+    Both kinds come from one pass over the packed rows. ``n`` tells how often an outcome occurs.
+    """
+    spark = rows.sparkSession
+    known = _read(spark, f"{ledger}/rows", ROWS).where((F.col("model") == spec.model) & (F.col("spec") == digest)).drop("model", "spec")
+    # An inner join leaves out rows without a day; done here, both joins read the same shuffled rows.
+    rows = rows.where(F.col("dt").isNotNull())
+    # Joins sort by the digest first, as few rows have the same.
+    fresh = rows.join(known.select("row_key", "dt"), ["row_key", "dt"], "left_anti").groupBy("row_key", "dt", "id", "features_str").agg(F.count("*").alias("n"))
+    scored = label_packs(fresh, spec, store, keep=("id", "dt", "row_key", "n")).withColumn("run", F.lit(run))
+    carried = rows.join(known.dropDuplicates(["row_key", "dt"]), ["row_key", "dt"]).where(F.col("reason").isNotNull() | F.col("_emit"))
+    text = F.when(F.col("reason").isNotNull(), F.col("features_str")).alias("features_str")
+    columns = ["id", text, "run", *LABEL_COLUMNS[1:], "reason", "_emit"]
+    scored.select("row_key", "n", *columns, "dt").unionByName(
+        carried.select(F.lit(None).cast("binary").alias("row_key"), F.lit(1).cast("long").alias("n"), *columns, "dt")).write.partitionBy("dt").parquet(stage)
+    staged = spark.read.schema(f"row_key binary, n long, id string, features_str string, run string, {OUTCOME}, dt string").parquet(stage)
+    staged.where(F.col("row_key").isNotNull()).select(
+        "row_key", F.lit(digest).alias("spec"), "run", *LABEL_COLUMNS[1:], "reason", "_emit", F.lit(spec.model).alias("model"), "dt"
+    ).write.mode("append").partitionBy("model", "dt").parquet(f"{ledger}/rows")
+    return staged
 
 
 def _changed_days(rows: DataFrame, spec: Spec, digest: str, ledger: str, run: str) -> dict[str, int]:
@@ -74,30 +91,22 @@ def _changed_days(rows: DataFrame, spec: Spec, digest: str, ledger: str, run: st
     return {r.dt: r.n for r in days.where(~F.coalesce(same, F.lit(False))).select("dt", "n").collect()}  # a row for each day
 
 
-def _write_days(rows: DataFrame, spec: Spec, digest: str, ledger: str, days: dict[str, int], label_table: str, quarantine_table: str | None) -> None:
-    """Replace the partitions of ``days`` by what the ledger holds for their rows, repeats included."""
-    spark = rows.sparkSession
-    known = _read(spark, f"{ledger}/rows", ROWS).where((F.col("model") == spec.model) & (F.col("spec") == digest) & F.col("dt").isin(*days))
-    found = rows.where(F.col("dt").isin(*days)).join(known.dropDuplicates(["dt", "row_key"]).drop("model", "spec"), ["dt", "row_key"])
-    bad = F.col("reason").isNotNull()
-    stage = fresh_dir(spark, f"increment-{spec.model}")
-    found.where(bad | F.col("_emit")).select("id", F.when(bad, F.col("features_str")).alias("features_str"), "run", *LABEL_COLUMNS[1:], "reason", "_emit", "dt").write.partitionBy("dt").parquet(stage)
-    staged = spark.read.schema(f"id string, features_str string, run string, {OUTCOME}, dt string").parquet(stage)
+def _write_days(staged: DataFrame, spec: Spec, digest: str, ledger: str, days: dict[str, int], label_table: str, quarantine_table: str | None) -> None:
+    """Replace the partitions of ``days`` by the outcomes of their rows, repeats included."""
+    spark = staged.sparkSession
+    staged = staged.where(F.col("reason").isNotNull() | F.col("_emit")).withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("n").cast("int"))))
 
     def write(table: str, content: Callable[[DataFrame], DataFrame]) -> None:
         for day in sorted(days):
             overwrite_partition(spark, content(staged.where(F.col("dt") == day)), table, day, spec.model)
 
-    try:
-        # Writers of one table would share its temporary folder, so each table has one.
-        with ThreadPoolExecutor(2) as pool:
-            tasks = [pool.submit(write, label_table, lambda part: records_of(part, keep=("run",)))]
-            if quarantine_table is not None:
-                tasks.append(pool.submit(write, quarantine_table, quarantined))
-            for task in tasks:
-                task.result()
-    finally:
-        remove_own_folder(spark, stage)
+    # Writers of one table would share its temporary folder, so each table has one.
+    with ThreadPoolExecutor(2) as pool:
+        tasks = [pool.submit(write, label_table, lambda part: records_of(part, keep=("run",)))]
+        if quarantine_table is not None:
+            tasks.append(pool.submit(write, quarantine_table, quarantined))
+        for task in tasks:
+            task.result()
     done = [(spec.model, day, digest, n) for day, n in days.items()]
     spark.createDataFrame(done, "model string, dt string, spec string, n long").withColumn(
         "written", F.unix_micros(F.current_timestamp())).write.mode("append").parquet(f"{ledger}/partitions")
@@ -127,9 +136,13 @@ def label_increment(
     for _, spec in sorted(chosen.items()):
         digest = hashlib.sha256(spec.text.encode()).hexdigest()
         rows = packs_of_model(packs, spec.source_model).select("id", "features_str", "dt", row_key().alias("row_key"))
-        _label_new_rows(rows, spec, digest, store, ledger, run)
-        days = _changed_days(rows, spec, digest, ledger, run)
-        if days:
-            _write_days(rows, spec, digest, ledger, days, label_table, quarantine_table)
-            done += [(day, spec.model) for day in sorted(days)]
+        stage = fresh_dir(spark, f"increment-{spec.model}")
+        try:
+            staged = _label_rows(rows, spec, digest, store, ledger, run, stage)
+            days = _changed_days(rows, spec, digest, ledger, run)
+            if days:
+                _write_days(staged, spec, digest, ledger, days, label_table, quarantine_table)
+                done += [(day, spec.model) for day in sorted(days)]
+        finally:
+            remove_own_folder(spark, stage)
     return run, done

@@ -63,3 +63,16 @@ def test_increments_add_up_to_a_full_run(spark, tables, tmp_path, monkeypatch):
     assert done == [(day, "marital_status") for day in DAYS]
     assert sum(scored) == packs.where("model = 'marital_status'").select("id", "features_str", "dt").distinct().count()
     assert content(spark, labels) == content(spark, full)
+
+
+def test_packed_text_is_read_once(spark, tables, tmp_path):
+    packs, specs, catalog, nodes, labels, _, bad, _ = tables
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    incremental.label_increment(spark, packs.withColumn("features_str", counted("features_str")), specs, catalog, nodes, labels, f"{tmp_path}/ledger", bad)
+    assert reads.value == packs.count()
