@@ -10,12 +10,15 @@ in the same way, and the pairs that remain are settled on the shingles themselve
 Points are dealt to trees by slices. Sets that link differ in few shingles: fewer
 than the slices of hash values that a set falls into. So they hold the same
 shingles in at least one slice, and a tree for each slice and content misses no link.
+Trees hold sets of similar size only: the counts of much longer sets, added up to the
+few groups of a short one, would all look alike.
 Leaves report only links that join parts which were apart, so groups of many near
 copies never become lists of all their pairs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -87,11 +90,14 @@ def group_counts(shingles: np.ndarray) -> np.ndarray:
 def slice_keys(shingles: np.ndarray) -> np.ndarray:
     """Keys of which sets of similarity MIN_PERCENT or more share at least one.
 
-    A linked pair differs in at most a quarter as many shingles as the smaller set
-    has. A set in more slices than that has one that the other holds unchanged.
-    A set in fewer adds its least hashes, of which it shares one with any such partner.
+    A linked pair differs in at most a quarter as many shingles as either set has,
+    so in at most as many slices. The least slice that both hold unchanged is then
+    among that many and one of the least slices of each. A set in too few slices for
+    that adds its least hashes, of which it shares one with any such partner.
+    Keys belong to a size class: sets too unlike in size to link have none in common.
     """
-    size, keys, weak = len(shingles), [], False
+    size, keys = len(shingles), []
+    changed = size // 4
     own = int(np.searchsorted(CLASSES, size, "right")) - 1
     for k in (own, own - 1):
         largest = int(CLASSES[k + 1]) - 1
@@ -100,16 +106,17 @@ def slice_keys(shingles: np.ndarray) -> np.ndarray:
             # Hashes are sorted, so the shingles of a slice are neighbours.
             part = (shingles >> np.uint64(32)) * slices >> np.uint64(32)
             firsts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            keys.append(np.add.reduceat(shingles, firsts))
-            weak |= len(firsts) <= size // 4
-    if weak:
-        keys.append(shingles[:size - -(-MIN_PERCENT * size // 100) + 1] ^ np.uint64(0xA5A5A5A5A5A5A5A5))
+            mark = np.uint64(xxhash.xxh3_64_intdigest(b"%d" % k))
+            keys.append(np.sort(np.add.reduceat(shingles, firsts))[:changed + 1] ^ mark)
+            if len(firsts) <= changed:
+                keys.append(shingles[:size - -(-MIN_PERCENT * size // 100) + 1] ^ ~mark)
     return np.unique(np.concatenate(keys))
 
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, content and compressed group counts of every set; counts travel to each leaf of a point."""
     for batch in batches:
-        sets = [(len(s), _content(s), group_counts(s).tobytes()) for s in shingle_sets(batch.column("text"))]
+        sets = [(len(s), _content(s), zlib.compress(group_counts(s), 1)) for s in shingle_sets(batch.column("text"))]
         sizes, contents, counts = zip(*sets) if sets else ((), (), ())
         points = np.frombuffer(b"".join(c[:8] for c in contents), "<i8")
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(points), pa.array(counts, pa.binary())],
@@ -149,6 +156,7 @@ def joining_pairs(left: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarr
 
 def _near_counts(sizes: np.ndarray, data: list[bytes], left: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of points whose summed minima allow a link."""
+    data = [zlib.decompress(d) for d in data]
     open_ended = np.array([b"\xff" in d for d in data])
     # Vectors of different width meet in the groups of the narrowest one.
     width = min(map(len, data), default=GROUPS)

@@ -66,5 +66,23 @@ def test_similar_sets_share_a_slice():
                 assert np.intersect1d(s.slice_keys(np.unique(one)), s.slice_keys(np.unique(other))).size
 
 
+@pytest.mark.parametrize("size", [300, 438, 1000, 2000])
+def test_keys_are_few_and_apart_by_size(size):
+    every = np.unique(np.random.default_rng(size).integers(0, 2**64, 4 * size, dtype=np.uint64))
+    part = np.sort(np.random.default_rng(1).permutation(every)[:size])
+    assert len(s.slice_keys(part)) <= 2 * (size // 4 + 1)
+    assert not np.intersect1d(s.slice_keys(part), s.slice_keys(every)).size
+
+
+def test_long_texts_with_a_common_passage_are_not_taken_for_near_copies(spark, monkeypatch):
+    rng, sizes, links = random.Random(3), [], s._links
+    passage = [f"p{k}" for k in range(250)]
+    long = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(12_000)]) for _ in range(20)]
+    monkeypatch.setattr(s, "_links", lambda docs, families: sizes.append(families.count()) or links(docs, families))
+    found = s.similar_documents(spark.createDataFrame(list(enumerate([*long, " ".join(passage)])), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 21
+    assert sizes == [0]
+
+
 def test_no_documents(spark, no_docs):
     assert s.similar_documents(no_docs).count() == 0
