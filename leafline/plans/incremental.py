@@ -59,7 +59,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _label_rows(rows: DataFrame, spec: Spec, digest: str, store: ModelStore, ledger: str, run: str, stage: str) -> DataFrame:
     """Outcomes of all rows, by day: known ones from the ledger, the others scored once each and appended to it.
 
-    Both kinds come from one pass over the packed rows. ``n`` tells how often an outcome occurs.
+    Both kinds come from one pass over the packed rows. ``n`` tells how often an outcome occurs; its sum over a
+    day is the day's number of rows, as rows that yield nothing are kept too. Only new rows have a ``row_key``.
     """
     spark = rows.sparkSession
     known = _read(spark, f"{ledger}/rows", ROWS).where((F.col("model") == spec.model) & (F.col("spec") == digest)).drop("model", "spec")
@@ -68,7 +69,7 @@ def _label_rows(rows: DataFrame, spec: Spec, digest: str, store: ModelStore, led
     # Joins sort by the digest first, as few rows have the same.
     fresh = rows.join(known.select("row_key", "dt"), ["row_key", "dt"], "left_anti").groupBy("row_key", "dt", "id", "features_str").agg(F.count("*").alias("n"))
     scored = label_packs(fresh, spec, store, keep=("id", "dt", "row_key", "n")).withColumn("run", F.lit(run))
-    carried = rows.join(known.dropDuplicates(["row_key", "dt"]), ["row_key", "dt"]).where(F.col("reason").isNotNull() | F.col("_emit"))
+    carried = rows.join(known.dropDuplicates(["row_key", "dt"]), ["row_key", "dt"])
     text = F.when(F.col("reason").isNotNull(), F.col("features_str")).alias("features_str")
     columns = ["id", text, "run", *LABEL_COLUMNS[1:], "reason", "_emit"]
     scored.select("row_key", "n", *columns, "dt").unionByName(
@@ -80,14 +81,12 @@ def _label_rows(rows: DataFrame, spec: Spec, digest: str, store: ModelStore, led
     return staged
 
 
-def _changed_days(rows: DataFrame, spec: Spec, digest: str, ledger: str, run: str) -> dict[str, int]:
+def _changed_days(staged: DataFrame, spec: Spec, digest: str, ledger: str) -> dict[str, int]:
     """Days that hold new rows, or another number of rows than when they were last written, and that number."""
-    spark = rows.sparkSession
-    written = _read(spark, f"{ledger}/partitions", PARTITIONS).where(F.col("model") == spec.model)
+    written = _read(staged.sparkSession, f"{ledger}/partitions", PARTITIONS).where(F.col("model") == spec.model)
     last = written.groupBy("dt").agg(F.max_by(F.struct("spec", "n"), "written").alias("last"))
-    new = _read(spark, f"{ledger}/rows", ROWS).where((F.col("model") == spec.model) & (F.col("run") == run)).select("dt").distinct().withColumn("new", F.lit(True))
-    same = (F.col("last.spec") == digest) & (F.col("last.n") == F.col("n")) & F.col("new").isNull()
-    days = rows.groupBy("dt").agg(F.count("*").alias("n")).join(last, "dt", "left").join(new, "dt", "left")
+    days = staged.groupBy("dt").agg(F.sum("n").alias("n"), F.bool_or(F.col("row_key").isNotNull()).alias("new")).join(last, "dt", "left")
+    same = (F.col("last.spec") == digest) & (F.col("last.n") == F.col("n")) & ~F.col("new")
     return {r.dt: r.n for r in days.where(~F.coalesce(same, F.lit(False))).select("dt", "n").collect()}  # a row for each day
 
 
@@ -139,7 +138,7 @@ def label_increment(
         stage = fresh_dir(spark, f"increment-{spec.model}")
         try:
             staged = _label_rows(rows, spec, digest, store, ledger, run, stage)
-            days = _changed_days(rows, spec, digest, ledger, run)
+            days = _changed_days(staged, spec, digest, ledger)
             if days:
                 _write_days(staged, spec, digest, ledger, days, label_table, quarantine_table)
                 done += [(day, spec.model) for day in sorted(days)]

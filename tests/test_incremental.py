@@ -76,3 +76,22 @@ def test_packed_text_is_read_once(spark, tables, tmp_path):
 
     incremental.label_increment(spark, packs.withColumn("features_str", counted("features_str")), specs, catalog, nodes, labels, f"{tmp_path}/ledger", bad)
     assert reads.value == packs.count()
+
+
+def test_counting_days_takes_no_further_scan(spark, tables, tmp_path):
+    packs, specs, catalog, nodes, labels, _, bad, _ = tables
+    packs = packs.unionByName(packs.limit(1).withColumn("dt", F.lit(None).cast("string")))  # a row without a day has no partition
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def run():
+        return incremental.label_increment(spark, packs.mapInArrow(counted, packs.schema), specs, catalog, nodes, labels, f"{tmp_path}/ledger", bad)[1]
+
+    models = ("age_group", "marital_status")
+    assert run() == [(day, model) for model in models for day in DAYS]
+    assert scanned.value == len(models) * packs.count()
+    assert run() == []
