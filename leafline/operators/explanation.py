Explain age labels with far fewer comparisons per row

Symptom: age_label_explanation spent most of its CPU time in Python, and several seconds on the driver before any row was explained.
Evidence: every row was compared at all splits of all classes, though only the trees of its own class explain it; arrays were read across memory, and the driver listed every set of known slots for each leaf one by one.
Fix: rows are compared only in the trees of their own class, with the rows of a split side by side in memory, and the weights of all sets of known slots come from one polynomial product per leaf.
Effect: at 1 GB of input CPU 647 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3250 -> 1813 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 119 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 736 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ that is made once and read for all rows at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 from math import factorial
 from typing import NamedTuple
 
@@ -24,8 +24,10 @@ from leafline.functions.arrow_vectors import sparse_entries
 from leafline.operators.ensemble import Ensemble, margins_numpy, softmax
 from leafline.operators.scoring import APP_MODEL, app_vectors, model_store
 
-#: Rows explained at a time.
+#: Rows followed through all trees at a time.
 BLOCK_ROWS = 2000
+#: Rows explained at a time; each needs only the trees of its own class.
+EXPLAINED_ROWS = 6000
 
 
 def vector_matrix(ensemble: Ensemble, pairs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,11 +39,13 @@ def vector_matrix(ensemble: Ensemble, pairs: pa.Array) -> tuple[np.ndarray, np.n
     return x, sizes
 
 
-def children(ensemble: Ensemble, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The child that each row takes at each split (leaves lead to themselves)."""
-    slot = np.maximum(ensemble.feature, 0)
-    value = np.where(slot < lengths[:, None], x[:, slot], np.float32(np.nan))
-    return np.where(np.isnan(value), ensemble.missing, np.where(value < ensemble.threshold, ensemble.yes, ensemble.no))
+def children(ensemble: Ensemble, x: np.ndarray, lengths: np.ndarray, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The child that each row takes at each of ``nodes`` (leaves lead to themselves)."""
+    # Each slot and node has its rows side by side in memory, as they are compared node by node.
+    slots = np.where(np.arange(x.shape[1])[:, None] < lengths, x.T, np.float32(np.nan))
+    value = slots[np.maximum(ensemble.feature[nodes], 0)]
+    yes, no, missing = (c[nodes, None].astype(np.int32) for c in (ensemble.yes, ensemble.no, ensemble.missing))
+    return np.where(np.isnan(value), missing, np.where(value < ensemble.threshold[nodes, None], yes, no)).T
 
 
 def visits(ensemble: Ensemble, taken: np.ndarray) -> np.ndarray:
@@ -88,31 +92,38 @@ def _share(ensemble: Ensemble, seen: np.ndarray, node: int, child: int) -> float
 def _gains(chance: list[float]) -> np.ndarray:
     """Shapley values of a product whose factor ``i`` is ``chance[i]`` until known, then 1 or 0 by the pattern's bit."""
     n = len(chance)
+    bits = np.arange(1 << n)[:, None] >> np.arange(n) & 1
+    weights = np.array([factorial(size) * factorial(n - size - 1) / factorial(n) for size in range(n)])
     gains = np.zeros((1 << n, n))
-    for pattern in range(1 << n):
-        for i in range(n):
-            others = [k for k in range(n) if k != i]
-            for size in range(n):
-                weight = factorial(size) * factorial(n - size - 1) / factorial(n)
-                for known in combinations(others, size):
-                    rest = np.prod([(pattern >> k & 1) if k in known else chance[k] for k in others])
-                    gains[pattern, i] += weight * rest * ((pattern >> i & 1) - chance[i])
+    for i in range(n):
+        # By size, the sum over all sets of known slots: coefficients of the product of (chance + bit * t).
+        sums = np.zeros((1 << n, n))
+        sums[:, 0] = 1
+        for k in range(n):
+            if k != i:
+                sums[:, 1:] = sums[:, 1:] * chance[k] + sums[:, :-1] * bits[:, k, None]
+                sums[:, 0] *= chance[k]
+        gains[:, i] = sums @ weights * (bits[:, i] - chance[i])
     return gains
 
 
 def explain_rows(ensemble: Ensemble, tables: list[list[LeafTable]], x: np.ndarray, lengths: np.ndarray, width: int):
     """Winning class, its margin, its expected margin and each slot's contribution, by row."""
     margins = margins_numpy(ensemble, x, lengths)
-    best, taken = softmax(margins).argmax(1), children(ensemble, x, lengths)
+    best = softmax(margins).argmax(1)
     added = np.zeros((len(x), width))
     base = np.array([ensemble.base_score + sum(t.expected for t in own) for own in tables])
     for k in np.unique(best):
         rows = np.flatnonzero(best == k)
+        splits = np.array(sorted({node for table in tables[k] for steps in table.steps for node, _ in steps}), np.int64)
+        taken = dict(zip(splits.tolist(), children(ensemble, x[rows], lengths[rows], splits).T))
+        by_slot = np.zeros((width, len(rows)))
         for table in tables[k]:
             if table.slots:
-                follows = [np.all([taken[rows, node] == child for node, child in steps], 0) for steps in table.steps]
+                follows = [reduce(np.logical_and, [taken[node] == child for node, child in steps]) for steps in table.steps]
                 pattern = sum(f.astype(np.int64) << i for i, f in enumerate(follows))
-                added[np.ix_(rows, table.slots)] += table.gains[pattern]
+                by_slot[table.slots] += table.gains[pattern].T
+        added[rows] = by_slot.T
     return best, margins[np.arange(len(x)), best], base[best], added
 
 
@@ -120,13 +131,13 @@ def explained_labels(spark: SparkSession, vectors: DataFrame, ensemble: Ensemble
     """``id, featureValue, margin, base, contributions`` for every row of ``userid, _pairs`` (parsed sparse vectors)."""
     shared = spark.sparkContext.broadcast(ensemble)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (batch.slice(k, BLOCK_ROWS) for k in range(0, batch.num_rows, BLOCK_ROWS))
+            yield from (batch.slice(k, size) for k in range(0, batch.num_rows, size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(shared.value.feature), np.int64)
-        for batch in blocks(batches):
+        for batch in blocks(batches, BLOCK_ROWS):
             x, lengths = vector_matrix(shared.value, pa.concat_arrays([batch.column("_pairs")]))
             seen += visits(shared.value, children(shared.value, x, lengths))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], names=["node", "n"])
@@ -138,7 +149,7 @@ def explained_labels(spark: SparkSession, vectors: DataFrame, ensemble: Ensemble
     tables = spark.sparkContext.broadcast(leaf_tables(ensemble, seen))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, EXPLAINED_ROWS):
             x, lengths = vector_matrix(shared.value, pa.concat_arrays([batch.column("_pairs")]))
             best, margin, base, added = explain_rows(shared.value, tables.value, x, lengths, width)
             offsets = pa.array(np.arange(len(x) + 1, dtype=np.int32) * width)

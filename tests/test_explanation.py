@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -45,6 +46,25 @@ def test_contributions_are_the_mean_over_all_orders():
             assert added[row, slot] == pytest.approx(np.mean(steps))
 
 
+def test_rows_are_compared_only_in_trees_of_their_own_class(monkeypatch):
+    ensemble = replace(small_ensemble(), class_labels=("a", "b"), tree_class=np.array([0, 1]))
+    x = np.array([[0, 0, 0], [0, 1, 1], [2, 0, 1], [2, 0, 1], [np.nan, np.nan, np.nan], [0, 0, 0]], np.float32)
+    lengths = np.array([3, 3, 3, 3, 3, 0])  # repeated, unknown and empty rows too
+    tables = e.leaf_tables(ensemble, e.visits(ensemble, e.children(ensemble, x, lengths)))
+    compared, children = [], e.children
+
+    def counted(*args):
+        compared.append(children(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(e, "children", counted)
+    best, margin, base, added = e.explain_rows(ensemble, tables, x, lengths, 3)
+    assert set(best) == {0, 1}
+    assert base + added.sum(1) == pytest.approx(margin)
+    assert (added[2] == added[3]).all() and not added[best == 0, 2].any() and not added[best == 1, :2].any()
+    assert sum(c.size for c in compared) == 3 * (best == 0).sum() + (best == 1).sum()
+
+
 def test_app_labels_add_up(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     rows = e.explained_app_labels(spark, base).collect()
